@@ -1,0 +1,50 @@
+"""Each job against its reference SQL run by DuckDB, on the small and the odd tables."""
+
+import pytest
+
+from roomwise.plans import alerts, marts, quality, staging
+from support import assert_same_rows, duckdb_rows, spark_rows, tables_dir
+
+CASES = [
+    (alerts.alerts_refresh, alerts.ALERTS_SQL),
+    (alerts.leak_alerts, alerts.LEAK_ALERTS_SQL),
+    (alerts.leak_zero_alerts, alerts.LEAK_ZERO_ALERTS_SQL),
+    (alerts.leak_severe_alerts, alerts.LEAK_SEVERE_ALERTS_SQL),
+    (alerts.light_alerts, alerts.LIGHT_ALERTS_SQL),
+    (alerts.temperature_alerts, alerts.TEMPERATURE_ALERTS_SQL),
+    (alerts.air_quality_alerts, alerts.AIR_QUALITY_ALERTS_SQL),
+    (alerts.co2_alerts, alerts.CO2_ALERTS_SQL),
+    (alerts.humidity_alerts, alerts.HUMIDITY_ALERTS_SQL),
+    (alerts.alert_rule_daily_counts, alerts.ALERT_RULE_DAILY_COUNTS_SQL),
+    (staging.staging_full_refresh, staging.STAGING_SQL),
+    (staging.staging_incremental, staging.STAGING_INCREMENTAL_SQL),
+    (staging.raw_high_water_mark, staging.HIGH_WATER_MARK_SQL),
+    (staging.grid_cell_fanout, staging.GRID_CELL_FANOUT_SQL),
+    (staging.mapping_conflict_cells, staging.MAPPING_CONFLICT_CELLS_SQL),
+    (marts.staged_type_stats, marts.TYPE_STATS_SQL),
+    (marts.anomaly_classify, marts.ANOMALY_CLASSIFY_SQL),
+    (marts.anomaly_mart, marts.ANOMALY_MART_SQL),
+    (marts.anomaly_drilldown, marts.ANOMALY_DRILLDOWN_SQL),
+    (marts.energy_by_day_postal, marts.ENERGY_BY_DAY_POSTAL_SQL),
+    (quality.check_temperature_range, quality.TEMPERATURE_RANGE_VIOLATIONS_SQL),
+    (quality.check_sensor_id_not_null, quality.SENSOR_ID_NULL_VIOLATIONS_SQL),
+    (quality.check_sensor_type_in_set, quality.SENSOR_TYPE_SET_VIOLATIONS_SQL),
+    (quality.check_alerts_not_null, quality.ALERTS_NOT_NULL_SQL),
+    (quality.quality_checks, quality.QUALITY_CHECKS_SQL),
+]
+
+ORDERED = [(marts.last_reported_summary, marts.LAST_REPORTED_SUMMARY_SQL)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, folder, job, sql):
+    d = tables_dir(folder)
+    assert_same_rows(spark_rows(job(spark, d)), duckdb_rows(d, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
+def test_ordered_matches_reference_sql(spark, folder, job, sql):
+    d = tables_dir(folder)
+    assert_same_rows(spark_rows(job(spark, d)), duckdb_rows(d, sql), ordered=True)
