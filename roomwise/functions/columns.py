@@ -102,4 +102,4 @@ def blank_to_unknown(c: Column | str) -> Column:
 def is_unknown_place(city: Column | str) -> Column:
     """City missing, or ``unknown`` after trimming white space, ignoring case."""
     c = _col(city)
-    return c.isNull() | (F.lower(F.trim(c)) == F.lit("unknown"))
+    return c.isNull() | (F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")) == F.lit("unknown"))

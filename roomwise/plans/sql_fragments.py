@@ -42,3 +42,32 @@ ALERT_RULES_SQL = {
 }
 
 ANY_ALERT_SQL = " OR ".join(f"({c})" for c in ALERT_RULES_SQL.values())
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str, radius_km: float = 6371.0088) -> str:
+    """Great-circle distance in kilometres on a sphere of ``radius_km``."""
+    return (f"(2 * {radius_km} * asin(sqrt(least(1.0, pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
+            f" + cos(radians({lat1})) * cos(radians({lat2}))"
+            f" * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)))))")
+
+
+def unknown_city_sql(column: str) -> str:
+    return f"({column} IS NULL OR lower(regexp_replace({column}, '^\\s+|\\s+$', '', 'g')) = 'unknown')"
+
+
+# Readings with unknown city and state filled from the first metro box (by area_id) containing the point.
+CITY_ENRICHED_CTE = f"""
+numbered AS (SELECT row_number() OVER () AS rid, * FROM sensor_readings),
+boxed AS (
+  SELECT n.rid, arg_min(m.city, m.area_id) AS box_city, arg_min(m.state, m.area_id) AS box_state
+  FROM numbered n JOIN metro_areas m
+    ON {unknown_city_sql('n.city')} AND n.latitude BETWEEN m.lat_min AND m.lat_max
+   AND n.longitude BETWEEN m.lon_min AND m.lon_max
+  GROUP BY n.rid),
+city_enriched AS (
+  SELECT n.sensor_id, n.sensor_type, n.value, n."timestamp", n.latitude, n.longitude,
+         CASE WHEN b.rid IS NOT NULL THEN b.box_city ELSE n.city END AS city,
+         CASE WHEN b.rid IS NOT NULL THEN b.box_state ELSE n.state END AS state,
+         n.device_model, n.manufacturer, n.firmware_version, n.energy_usage, n.weather_conditions,
+         n.duration, n.severity, n.postal_code, n.loaded_at
+  FROM numbered n LEFT JOIN boxed b ON n.rid = b.rid)"""

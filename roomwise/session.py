@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,9 +67,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    folder = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if folder.startswith("/") or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
-    return folder
+    """A new, unused path under the shared checkpoint root for one run (not yet created)."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

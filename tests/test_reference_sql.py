@@ -2,7 +2,7 @@
 
 import pytest
 
-from roomwise.plans import alerts, marts, quality, staging
+from roomwise.plans import alerts, geo, marts, places, quality, reports, staging
 from support import assert_same_rows, duckdb_rows, spark_rows, tables_dir
 
 CASES = [
@@ -31,9 +31,26 @@ CASES = [
     (quality.check_sensor_type_in_set, quality.SENSOR_TYPE_SET_VIOLATIONS_SQL),
     (quality.check_alerts_not_null, quality.ALERTS_NOT_NULL_SQL),
     (quality.quality_checks, quality.QUALITY_CHECKS_SQL),
+    (reports.sensors_per_type, reports.SENSORS_PER_TYPE_SQL),
+    (reports.temperature_range_by_manufacturer, reports.TEMPERATURE_RANGE_BY_MANUFACTURER_SQL),
+    (reports.metric_trends, reports.METRIC_TRENDS_SQL),
+    (reports.sensor_last_reported, reports.SENSOR_LAST_REPORTED_SQL),
+    (reports.silent_sensors, reports.SILENT_SENSORS_SQL),
+    (reports.duplicate_readings, reports.DUPLICATE_READINGS_SQL),
+    (reports.late_arrival_report, reports.LATE_ARRIVAL_REPORT_SQL),
+    (reports.sensor_daily_health, reports.SENSOR_DAILY_HEALTH_SQL),
+    (places.city_enriched, places.CITY_ENRICHMENT_SQL),
+    (places.weather_enrichment, places.WEATHER_ENRICHMENT_SQL),
+    (places.distinct_cities, places.DISTINCT_CITIES_SQL),
+    (geo.reverse_geocode_nearest, geo.REVERSE_GEOCODE_NEAREST_SQL),
+    (geo.extract_postal_code, geo.EXTRACT_POSTAL_CODE_SQL),
+    (geo.postal_mapping_from_responses, geo.POSTAL_MAPPING_FROM_RESPONSES_SQL),
+    (geo.postal_backfill, geo.POSTAL_BACKFILL_SQL),
+    (geo.postal_enrichment_run, geo.POSTAL_ENRICHMENT_RUN_SQL),
 ]
 
-ORDERED = [(marts.last_reported_summary, marts.LAST_REPORTED_SUMMARY_SQL)]
+ORDERED = [(marts.last_reported_summary, marts.LAST_REPORTED_SUMMARY_SQL),
+           (geo.candidates, geo.GEOCODE_CANDIDATES_SQL)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
