@@ -2,7 +2,7 @@
 
 import pytest
 
-from roomwise.plans import alerts, geo, marts, places, quality, reports, staging
+from roomwise.plans import alerts, geo, marts, places, quality, reports, staging, wide
 from support import assert_same_rows, duckdb_rows, spark_rows, tables_dir
 
 CASES = [
@@ -47,6 +47,8 @@ CASES = [
     (geo.postal_mapping_from_responses, geo.POSTAL_MAPPING_FROM_RESPONSES_SQL),
     (geo.postal_backfill, geo.POSTAL_BACKFILL_SQL),
     (geo.postal_enrichment_run, geo.POSTAL_ENRICHMENT_RUN_SQL),
+    (wide.wide_to_long_readings, wide.WIDE_TO_LONG_READINGS_SQL),
+    (wide.wide_bad_row_rate, wide.WIDE_BAD_ROW_RATE_SQL),
 ]
 
 ORDERED = [(marts.last_reported_summary, marts.LAST_REPORTED_SUMMARY_SQL),
