@@ -91,8 +91,8 @@ def km_to_lat_degrees(km: float, radius_km: float = EARTH_RADIUS_KM) -> float:
 
 
 def fixed6(x: Column | str) -> Column:
-    """A number printed with exactly six decimals and no exponent (half-up at the 7th)."""
-    return F.format_number(_col(x).cast("decimal(38,6)"), 6)
+    """A number printed with exactly six decimals, no exponent and no grouping."""
+    return _col(x).cast("decimal(38,6)").cast("string")
 
 
 def blank_to_unknown(c: Column | str) -> Column:

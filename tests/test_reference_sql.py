@@ -2,7 +2,7 @@
 
 import pytest
 
-from roomwise.plans import alerts, geo, marts, places, quality, reports, staging, wide
+from roomwise.plans import alerts, geo, marts, places, quality, reports, staging, vectors, wide
 from support import assert_same_rows, duckdb_rows, spark_rows, tables_dir
 
 CASES = [
@@ -49,6 +49,11 @@ CASES = [
     (geo.postal_enrichment_run, geo.POSTAL_ENRICHMENT_RUN_SQL),
     (wide.wide_to_long_readings, wide.WIDE_TO_LONG_READINGS_SQL),
     (wide.wide_bad_row_rate, wide.WIDE_BAD_ROW_RATE_SQL),
+    (vectors.vector_line_rejects, vectors.VECTOR_LINE_REJECTS_SQL),
+    (vectors.vector_dimension_check, vectors.VECTOR_DIMENSION_CHECK_SQL),
+    (vectors.vector_jsonl_load, vectors.VECTOR_JSONL_LOAD_SQL),
+    (vectors.cosine_top_k, vectors.COSINE_TOP_K_SQL),
+    (vectors.reading_sentences, vectors.READING_SENTENCES_SQL),
 ]
 
 ORDERED = [(marts.last_reported_summary, marts.LAST_REPORTED_SUMMARY_SQL),
