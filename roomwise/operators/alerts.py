@@ -50,8 +50,13 @@ def rules_named(*names: str) -> list[AlertRule]:
 
 
 def alert_predicate(rules: list[AlertRule]) -> Column:
-    """True when any rule holds; NULL operands give false."""
-    return F.coalesce(reduce(lambda a, b: a | b, [r.predicate() for r in rules]), F.lit(False))
+    """True when any rule holds; NULL when an operand is NULL, which a filter drops.
+
+    The leading ``sensor_type IN (...)`` conjunct is implied by the rules and
+    is stated so the Parquet scan can evaluate it (pushed filter).
+    """
+    types = sorted({r.sensor_type for r in rules})
+    return F.col("sensor_type").isin(*types) & reduce(lambda a, b: a | b, [r.predicate() for r in rules])
 
 
 def raise_alerts(readings: DataFrame, rules: list[AlertRule] | None = None) -> DataFrame:

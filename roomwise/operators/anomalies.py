@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomwise.operators.joins import bounded_broadcast
 from roomwise.schemas import STAGING_COLUMNS
 
+# Bound on distinct sensor types for broadcasting the per-type statistics.
+MAX_BROADCAST_TYPES = 100_000
+
 
 def type_stats(staged: DataFrame) -> DataFrame:
     """Mean, sample standard deviation and count of non-null values per exact type."""
@@ -31,10 +35,16 @@ def label_column(mu, sigma, sigmas: float = 2.0):
 
 def classify(staged: DataFrame, stats: DataFrame | None = None, sigmas: float = 2.0,
              val_sigmas: float = 3.0) -> DataFrame:
-    """Every staged row of a non-null type with ``value_anomaly`` and ``val`` = mu + 3 sigma."""
-    stats = type_stats(staged) if stats is None else stats
+    """Every staged row of a non-null type with ``value_anomaly`` and ``val`` = mu + 3 sigma.
+
+    The statistics are materialised once (a checkpoint in the shared folder)
+    and broadcast after a size check, so the staged rows are never shuffled by
+    type, which would put each type into a single task.
+    """
+    if stats is None:
+        stats = type_stats(staged).checkpoint()
     s = stats.select("sensor_type", F.col("avg_value").alias("_mu"), F.col("stddev_value").alias("_sigma"))
-    joined = staged.join(s, "sensor_type", "inner")
+    joined = staged.join(bounded_broadcast(s, MAX_BROADCAST_TYPES), "sensor_type", "inner")
     return joined.select(
         *STAGING_COLUMNS,
         label_column(F.col("_mu"), F.col("_sigma"), sigmas).alias("value_anomaly"),
