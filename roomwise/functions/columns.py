@@ -103,3 +103,10 @@ def is_unknown_place(city: Column | str) -> Column:
     """City missing, or ``unknown`` after trimming white space, ignoring case."""
     c = _col(city)
     return c.isNull() | (F.lower(F.regexp_replace(c, r"^\s+|\s+$", "")) == F.lit("unknown"))
+
+
+def batch_stamp(ts: Column | str, by_epoch_second: bool = False) -> Column:
+    """Label of a landed batch: ``yyyyMMdd_HHmmss`` of its time, or its whole epoch second."""
+    if by_epoch_second:
+        return F.floor(F.timestamp_diff("SECOND", epoch_ntz(), _col(ts))).cast("string")
+    return F.date_format(_col(ts), "yyyyMMdd_HHmmss")

@@ -8,6 +8,7 @@ from roomwise.operators.alerts import daily_rule_counts, raise_alerts, rules_nam
 from roomwise.plans.sql_fragments import ALERT_RULES_SQL, ANY_ALERT_SQL
 from roomwise.session import ensure_utc, fresh_folder
 from roomwise.sources.tables import read_table
+from roomwise.sources.warehouse import Warehouse
 
 ALERTS_SQL = f"SELECT * FROM sensor_readings WHERE {ANY_ALERT_SQL}"
 LEAK_ALERTS_SQL = ("SELECT * FROM sensor_readings WHERE "
@@ -26,16 +27,17 @@ ALERT_RULE_DAILY_COUNTS_SQL = "SELECT rule, day, count(*) AS alerts, count(DISTI
         for name, cond in ALERT_RULES_SQL.items()) + ") GROUP BY rule, day"
 
 
-def refresh_alerts(readings: DataFrame, out_path: str) -> DataFrame:
-    """Rebuild the alerts table at ``out_path``, replacing what was there."""
-    raise_alerts(readings).write.mode("overwrite").parquet(out_path)
-    return readings.sparkSession.read.parquet(out_path)
+def refresh_alerts(warehouse: Warehouse, readings: DataFrame, layer: str = "alerts",
+                   name: str = "alerts") -> DataFrame:
+    """Rebuild the alerts table: a new version replaces the previous one in the catalog."""
+    return warehouse.replace(layer, name, raise_alerts(readings))
 
 
 def alerts_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the alerts table: raw readings that break one of the seven rules."""
     ensure_utc(spark)
-    return refresh_alerts(read_table(spark, tables_dir, "sensor_readings"), fresh_folder(spark, "alerts"))
+    return refresh_alerts(Warehouse(spark, fresh_folder(spark, "warehouse")),
+                          read_table(spark, tables_dir, "sensor_readings"))
 
 
 def _rule_job(*names: str):

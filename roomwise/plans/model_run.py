@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from roomwise.operators.alerts import raise_alerts
+from roomwise.plans.alerts import refresh_alerts
 from roomwise.plans.marts import publish_anomaly_view, refresh_summary
 from roomwise.plans.staging import load_staging
 from roomwise.session import ensure_utc, fresh_folder
@@ -28,7 +28,7 @@ def refresh_models(spark: SparkSession, warehouse: Warehouse, readings: DataFram
     """
     load_staging(warehouse, readings, mapping)
     staging = warehouse.table("staging", "stg_sensor_readings")
-    warehouse.replace("alerts", "alerts", raise_alerts(readings))
+    refresh_alerts(warehouse, readings)
     view = publish_anomaly_view(warehouse)
     refresh_summary(warehouse, staging)
     objects = [
