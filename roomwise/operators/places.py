@@ -52,12 +52,12 @@ def fill_city_state(readings: DataFrame, boxes: DataFrame) -> DataFrame:
         "lat_min", "lat_max", "lon_min", "lon_max", "winners")
     b = bounded_broadcast(b, MAX_BROADCAST_BOXES)
     lat, lon = F.col("latitude"), F.col("longitude")
-    boxed = b.alias("_b")
+    # Decided once per reading, not once per reading and box.
+    marked = readings.withColumn("_fill", is_unknown_place("city") & lat.isNotNull() & lon.isNotNull())
     bounds = {c: F.col(f"_b.{c}") for c in ("lat_min", "lat_max", "lon_min", "lon_max")}
-    cond = (is_unknown_place("city") & lat.isNotNull() & lon.isNotNull()
-            & _inside(lat, lon, bounds)
+    cond = (F.col("_fill") & _inside(lat, lon, bounds)
             & ~F.exists(F.col("_b.winners"), lambda w: _inside(lat, lon, w)))
-    joined = readings.join(boxed, cond, "left")
+    joined = marked.join(b.alias("_b"), cond, "left")
     filled = F.col("_box_city").isNotNull()
     return joined.select(*[
         F.when(filled, F.col("_box_city")).otherwise(F.col("city")).alias("city") if c == "city"

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from roomwise.operators.geo import (backfill_postal_codes, extract_postal_codes, geocode_candidates,
                                     mapping_from_answers, nearest_centroid, resolve_candidates,
                                     uncoded_points)
+from roomwise.operators.staging import CELL_KEYS, with_cell
 from roomwise.plans.sql_fragments import cell_sql, haversine_sql
 from roomwise.session import ensure_utc, fresh_folder
 from roomwise.sources.tables import read_table
@@ -146,40 +147,44 @@ def postal_enrichment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_until_done(spark: SparkSession, readings: DataFrame, mapping_path: str, centroids: DataFrame,
                       out_dir: str, batch_size: int | None = None, max_km: float = MAX_KM,
                       max_rounds: int = 1000) -> DataFrame:
-    """Repeat rounds until no untried uncoded location is left.
-
-    Each round backfills the readings from the mapping so far, takes the
-    uncoded locations not tried before (all of them, or the first
-    ``batch_size`` by latitude and longitude), resolves them to the nearest
-    centroid within ``max_km``, and appends the resolved points to the
-    mapping.  Readings and tried points are stored every round, which cuts
-    the lineage.  Returns every appended row with its round number.
+    """Repeat rounds until no untried uncoded location is left, then backfill the readings once.
+
+    A reading stays uncoded exactly while its grid cell has no mapping row,
+    so the rounds work on the distinct uncoded points only, never on the
+    readings: each round takes the points whose cell is still unmapped and
+    that were not tried before (all of them, or the first ``batch_size`` by
+    latitude and longitude), resolves them to the nearest centroid within
+    ``max_km`` and appends the resolved points to the mapping.  Points,
+    tried points and resolved rows are stored every round, which cuts the
+    lineage.  Finally the readings are backfilled from the grown mapping into
+    ``out_dir/readings_backfilled``.  Returns every appended row with its
+    round number.
     """
-    tried_path = f"{out_dir}/tried_points"
-    current = readings
+    points_path, tried_path = f"{out_dir}/uncoded_points", f"{out_dir}/tried_points"
+    with_cell(uncoded_points(readings)).write.parquet(points_path)
     produced = []
     for k in range(1, max_rounds + 1):
-        current_path = f"{out_dir}/round-{k:04d}/readings"
-        backfill_postal_codes(current, spark.read.parquet(mapping_path)).write.parquet(current_path)
-        current = spark.read.parquet(current_path)
-        points = uncoded_points(current)
+        mapped = with_cell(spark.read.parquet(mapping_path)).select(*CELL_KEYS).distinct()
+        pending = spark.read.parquet(points_path).join(mapped, CELL_KEYS, "left_anti")
         if k > 1:
-            points = points.join(spark.read.parquet(tried_path), ["latitude", "longitude"], "left_anti")
+            pending = pending.join(spark.read.parquet(tried_path), ["latitude", "longitude"], "left_anti")
+        pending = pending.select("latitude", "longitude")
         if batch_size:
-            points = points.orderBy("latitude", "longitude").limit(batch_size)
-        points_path = f"{out_dir}/round-{k:04d}/points"
-        points.write.parquet(points_path)
-        points = spark.read.parquet(points_path)
-        if points.isEmpty():
+            pending = pending.orderBy("latitude", "longitude").limit(batch_size)
+        round_dir = f"{out_dir}/round-{k:04d}"
+        pending.write.parquet(f"{round_dir}/points")
+        pending = spark.read.parquet(f"{round_dir}/points")
+        if pending.isEmpty():
             break
-        points.write.mode("append").parquet(tried_path)
-        resolved = nearest_centroid(points, centroids, max_km).select("latitude", "longitude", "postal_code")
-        resolved_path = f"{out_dir}/round-{k:04d}/resolved"
-        resolved.write.parquet(resolved_path)
-        resolved = spark.read.parquet(resolved_path)
+        pending.write.mode("append").parquet(tried_path)
+        nearest_centroid(pending, centroids, max_km).select("latitude", "longitude", "postal_code") \
+            .write.parquet(f"{round_dir}/resolved")
+        resolved = spark.read.parquet(f"{round_dir}/resolved")
         if not resolved.isEmpty():
             resolved.write.mode("append").parquet(mapping_path)
         produced.append(resolved.select(F.lit(k).alias("round"), "latitude", "longitude", "postal_code"))
+    backfill_postal_codes(readings, spark.read.parquet(mapping_path)).write.parquet(
+        f"{out_dir}/readings_backfilled")
     if not produced:
         return spark.createDataFrame([], ROUND_SCHEMA)
     result = produced[0]
