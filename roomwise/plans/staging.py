@@ -71,7 +71,11 @@ def load_staging(warehouse: Warehouse, readings: DataFrame, mapping: DataFrame,
     rows = stage_readings(readings, mapping)
     if warehouse.exists(layer, name):
         rows = newer_than_target(rows, warehouse.table(layer, name))
-    return warehouse.append(layer, name, rows)
+    loaded = warehouse.append(layer, name, rows)
+    # The anomaly view joins staging to its per-type statistics; their size
+    # follows the number of distinct types, which these statistics record.
+    warehouse.analyze(layer, name, ["sensor_type"])
+    return loaded
 
 
 def staging_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

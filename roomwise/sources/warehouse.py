@@ -75,6 +75,16 @@ class Warehouse:
         self._point(layer, name, base, recursive=True)
         return self.spark.read.parquet(load)
 
+    def analyze(self, layer: str, name: str, columns: list[str]) -> None:
+        """Record table and column statistics (row count, distinct values) for the planner.
+
+        With cost-based estimates on, an aggregate grouped by these columns
+        is sized from their distinct counts, so a join against it is planned
+        as a broadcast only when those counts are small.
+        """
+        cols = ", ".join(f"`{c}`" for c in columns)
+        self.spark.sql(f"ANALYZE TABLE {self.qualified(layer, name)} COMPUTE STATISTICS FOR COLUMNS {cols}")
+
     def view(self, layer: str, name: str, sql: str) -> DataFrame:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
