@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwise.operators.embedding import EMBED_DIM, embed
+from roomwise.operators.embedding import embed, embed_passages
 from roomwise.operators.sentences import reading_sentences as sentences
 from roomwise.operators.vectors import (VECTOR_DIMENSION, approx_cosine_top_k as approx_top_k,
                                         cosine_top_k as exact_top_k, dimension_report, last_per_id,
@@ -157,30 +157,33 @@ def reading_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Embed the reading sentences (passages) in one batch job: id, text and embedding."""
+    """Embed the reading sentences (passages) in one batch job: id, text, metadata and embedding."""
     ensure_utc(spark)
     return embed(sentences(read_table(spark, tables_dir, "sensor_readings")))
 
 
-def reading_vector_table(readings: DataFrame, dim: int = EMBED_DIM) -> DataFrame:
-    """Embedded reading sentences, one vector record per id (repeated readings share an id)."""
-    embedded = embed(sentences(readings), dim=dim).select(
-        "id", F.col("embedding").alias("values"), "metadata", "text")
-    return last_per_id(embedded, ["text"])
+def reading_vector_table(readings: DataFrame) -> tuple[DataFrame, object]:
+    """Embedded reading sentences, one vector record per id, and the fitted encoder.
+
+    Repeated readings share an id and a vector, so one row per id is kept.
+    """
+    embedded, encoder = embed_passages(sentences(readings))
+    table = last_per_id(embedded.select("id", F.col("embedding").alias("values"), "metadata", "text"), ["text"])
+    return table, encoder
 
 
 def reading_vector_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embed reading sentences and upsert them by id into a new vector table."""
     ensure_utc(spark)
     path = f"{fresh_folder(spark, 'reading-vectors')}/table"
-    reading_vector_table(read_table(spark, tables_dir, "sensor_readings")).write.parquet(path)
+    reading_vector_table(read_table(spark, tables_dir, "sensor_readings"))[0].write.parquet(path)
     return spark.read.parquet(path)
 
 
 def text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five readings closest to each free-text search request, by embedding similarity."""
     ensure_utc(spark)
-    table = reading_vector_table(read_table(spark, tables_dir, "sensor_readings"))
-    queries = embed(read_table(spark, tables_dir, "search_requests"), "query_text", "vector").select(
+    table, encoder = reading_vector_table(read_table(spark, tables_dir, "sensor_readings"))
+    queries = embed(read_table(spark, tables_dir, "search_requests"), "query_text", "vector", encoder).select(
         "request_id", "vector")
-    return exact_top_k(table, queries, k=5, dimension=EMBED_DIM)
+    return exact_top_k(table, queries, k=5, dimension=encoder.dim)

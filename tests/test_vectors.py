@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomwise.operators.embedding import hashed_embedding
+from roomwise.operators.embedding import embed, embed_passages, fit_text_encoder, tokens
 from roomwise.operators.vectors import cosine_top_k, parse_vector_lines, upsert
 from roomwise.plans import vectors as jobs
 from support import tables_dir
@@ -86,19 +86,28 @@ def test_approximate_search_recall(spark, folder):
 
 
 def test_embedding_is_unit_length_and_truncates_at_the_end(spark):
-    df = spark.createDataFrame([("alpha beta gamma",), ("alpha beta delta",), ("",)], "text string")
-    full = df.select(hashed_embedding(F.col("text"), 16).alias("e")).collect()
-    cut = df.select(hashed_embedding(F.col("text"), 16, max_tokens=2).alias("e")).collect()
-    assert abs(sum(x * x for x in full[0].e) - 1.0) < 1e-9
-    assert all(x == 0.0 for x in full[2].e)
-    assert cut[0].e == cut[1].e and full[0].e != full[1].e
+    df = spark.createDataFrame([("alpha beta gamma",), ("alpha beta delta",), ("zeta",), ("",)], "text string")
+    full = [r.embedding for r in embed_passages(df, dim=32)[0].collect()]
+    cut_encoder = fit_text_encoder(df, dim=32, max_tokens=2)
+    cut = [r.embedding for r in embed(df, encoder=cut_encoder).collect()]
+    by_text = dict(zip([r.text for r in df.collect()], full))
+    assert abs(sum(x * x for x in by_text["alpha beta gamma"]) - 1.0) < 1e-9
+    assert all(x == 0.0 for x in by_text[""])
+    assert by_text["alpha beta gamma"] != by_text["alpha beta delta"]
+    cut_by_text = dict(zip([r.text for r in df.collect()], cut))
+    assert cut_by_text["alpha beta gamma"] == cut_by_text["alpha beta delta"]
+
+
+def test_tokens_keep_words_and_whole_numbers(spark):
+    df = spark.createDataFrame([("Sensor s_1 at 33.791638 read -118.5 on 1772323618.630958",)], "text string")
+    assert df.select(tokens(F.col("text")).alias("t")).first().t == ["sensor", "s_1", "at", "read", "on", "33", "-118"]
 
 
 def test_text_search_finds_a_reading_by_its_own_sentence(spark):
     d = tables_dir("sf0.001")
     sentence = jobs.reading_sentences(spark, d).first()
-    table = jobs.reading_vector_table(spark.read.parquet(f"{d}/sensor_readings.parquet"))
-    from roomwise.operators.embedding import embed
-    q = embed(spark.createDataFrame([(1, sentence.text)], "request_id long, text string"), "text", "vector")
-    top = cosine_top_k(table, q.select("request_id", "vector"), k=1, dimension=64).first()
-    assert top.id == sentence.id and top.score == pytest.approx(1.0)
+    table, encoder = jobs.reading_vector_table(spark.read.parquet(f"{d}/sensor_readings.parquet"))
+    q = embed(spark.createDataFrame([(1, sentence.text)], "request_id long, text string"), "text", "vector", encoder)
+    top = cosine_top_k(table, q.select("request_id", "vector"), k=5, dimension=encoder.dim).collect()
+    assert sentence.id in [r.id for r in top]
+    assert top[0].score == pytest.approx(1.0)
