@@ -165,11 +165,14 @@ def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reading_vector_table(readings: DataFrame) -> tuple[DataFrame, object]:
     """Embedded reading sentences, one vector record per id, and the fitted encoder.
 
-    Repeated readings share an id and a vector, so one row per id is kept.
+    Repeated readings share an id, so sentences are reduced to one per id
+    (the largest text) before embedding: the shuffle carries text, not vectors.
     """
-    embedded, encoder = embed_passages(sentences(readings))
-    table = last_per_id(embedded.select("id", F.col("embedding").alias("values"), "metadata", "text"), ["text"])
-    return table, encoder
+    passages = (sentences(readings).groupBy("id")
+                .agg(F.max_by(F.struct("text", "metadata"), "text").alias("p"))
+                .select("id", "p.text", "p.metadata"))
+    embedded, encoder = embed_passages(passages)
+    return embedded.select("id", F.col("embedding").alias("values"), "metadata"), encoder
 
 
 def reading_vector_load(spark: SparkSession, tables_dir: str) -> DataFrame:

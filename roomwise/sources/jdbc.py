@@ -1,0 +1,23 @@
+"""Reading and appending raw readings through JDBC, for an external warehouse table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+                batch_size: int = 10_000) -> None:
+    """Append rows to a database table; each task writes its partition in batches of ``batch_size``."""
+    options = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.mode("append").jdbc(url, table, properties=options)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a database table, split into ``num_partitions`` range queries on ``partition_column`` when given."""
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions,
+                               properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})
