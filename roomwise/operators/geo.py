@@ -9,8 +9,8 @@ from roomwise.functions.columns import EARTH_RADIUS_KM, haversine_km, km_to_lat_
 from roomwise.operators.joins import bounded_broadcast
 from roomwise.operators.staging import CELL_KEYS, with_cell
 
-MAX_BROADCAST_CENTROIDS = 2_000_000
-MAX_BROADCAST_CELLS = 5_000_000
+MAX_BROADCAST_CENTROIDS = 1_000_000
+MAX_BROADCAST_CELLS = 2_000_000
 
 
 def geocode_candidates(readings: DataFrame, mapping: DataFrame, n: int = 30) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomwise.functions.columns import hour_start, is_unknown_place
-from roomwise.operators.joins import bounded_broadcast
+from roomwise.operators.joins import bounded_broadcast, is_bounded
 
 MAX_BROADCAST_BOXES = 100_000
-MAX_BROADCAST_WEATHER_ROWS = 5_000_000
+MAX_BROADCAST_WEATHER_ROWS = 1_000_000
 
 
 def _inside(lat: Column, lon: Column, box) -> Column:
@@ -30,7 +30,9 @@ def boxes_with_precedence(boxes: DataFrame) -> DataFrame:
     overlaps = ((F.col("w_area_id") < F.col("area_id"))
                 & (F.col("w_lat_min") <= F.col("lat_max")) & (F.col("w_lat_max") >= F.col("lat_min"))
                 & (F.col("w_lon_min") <= F.col("lon_max")) & (F.col("w_lon_max") >= F.col("lon_min")))
-    winners = (b.join(F.broadcast(w), overlaps, "left")
+    if is_bounded(boxes, MAX_BROADCAST_BOXES):
+        w = F.broadcast(w)
+    winners = (b.join(w, overlaps, "left")
                .groupBy("area_id", "city", "state", "lat_min", "lat_max", "lon_min", "lon_max")
                .agg(F.filter(F.collect_list(F.struct(
                    F.col("w_lat_min").alias("lat_min"), F.col("w_lat_max").alias("lat_max"),
