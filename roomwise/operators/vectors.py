@@ -105,29 +105,45 @@ CANDIDATE_SCHEMA = T.StructType([
 
 
 def _partition_top_k(request_ids: np.ndarray, queries: np.ndarray, k: int, lists: list[set] | None):
-    """A mapInPandas function keeping, per search, the k best vectors of one partition."""
+    """A mapInPandas function keeping, per search, the k best vectors of one partition.
+
+    Vectors of zero norm are skipped; norms and scores are computed with numpy
+    over whole Arrow batches.  Everything the executors run is defined inside
+    this function, so it ships by value and needs no import of this package.
+    """
     qnorm = np.sqrt((queries * queries).sum(axis=1))
 
+    def scores_of(vals: np.ndarray) -> np.ndarray:
+        """Dot products with every query, shape (rows, queries).
+
+        Few dimensions are summed left to right, the order SQL engines use;
+        wide embeddings go through one matrix product.
+        """
+        if vals.shape[1] <= 8:
+            dots = np.zeros((vals.shape[0], queries.shape[0]))
+            for c in range(vals.shape[1]):
+                dots = dots + vals[:, c:c + 1] * queries[None, :, c]
+            return dots
+        return vals @ queries.T
+
     def run(batches):
         best = [pd.DataFrame(columns=["id", "score", "meta_json"]) for _ in range(len(request_ids))]
         for pdf in batches:
             if pdf.empty:
                 continue
-            vals = np.vstack(pdf["values"].to_numpy())
-            vnorm = pdf["_norm"].to_numpy()
+            vals = np.vstack(pdf["values"].to_numpy()).astype(np.float64)
+            vnorm = np.sqrt((vals * vals).sum(axis=1))
+            nonzero = vnorm > 0
+            with np.errstate(divide="ignore", invalid="ignore"):
+                scores = scores_of(vals) / (vnorm[:, None] * qnorm[None, :])
+            ids, metas = pdf["id"].to_numpy(), pdf["meta_json"].to_numpy()
             for j in range(len(request_ids)):
-                q = queries[j]
-                dot = vals[:, 0] * q[0]
-                for c in range(1, vals.shape[1]):
-                    dot = dot + vals[:, c] * q[c]
-                score = dot / (qnorm[j] * vnorm)
-                keep = np.ones(len(pdf), dtype=bool)
+                keep = nonzero
                 if lists is not None:
-                    keep = pdf["_list"].isin(lists[j]).to_numpy()
+                    keep = keep & pdf["_list"].isin(lists[j]).to_numpy()
                 if not keep.any():
                     continue
-                cand = pd.DataFrame({"id": pdf["id"].to_numpy()[keep], "score": score[keep],
-                                     "meta_json": pdf["meta_json"].to_numpy()[keep]})
+                cand = pd.DataFrame({"id": ids[keep], "score": scores[keep, j], "meta_json": metas[keep]})
                 merged = pd.concat([best[j], cand], ignore_index=True) if len(best[j]) else cand
                 best[j] = merged.sort_values(["score", "id"], ascending=[False, True], kind="mergesort").head(k)
         out = [b.assign(request_id=int(rid)) for rid, b in zip(request_ids, best) if len(b)]
@@ -156,8 +172,8 @@ def cosine_top_k(vectors: DataFrame, searches: DataFrame, k: int = 5, dimension:
     Ties go to the smaller id; table vectors of zero norm are left out.
     """
     request_ids, queries = _search_matrix(usable_searches(searches, dimension), max_searches)
-    table = (with_norm(vectors).filter((F.size("values") == F.lit(dimension)) & (F.col("_norm") > 0))
-             .select("id", "values", "_norm", F.to_json("metadata").alias("meta_json")))
+    table = (vectors.filter(F.size("values") == F.lit(dimension))
+             .select("id", "values", F.to_json("metadata").alias("meta_json")))
     if len(request_ids) == 0:
         return _rank(table.sparkSession.createDataFrame([], CANDIDATE_SCHEMA), k)
     candidates = table.mapInPandas(_partition_top_k(request_ids, queries, k, None), CANDIDATE_SCHEMA)
