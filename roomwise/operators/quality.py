@@ -38,3 +38,35 @@ def not_null_report(df: DataFrame, columns: list[str] | None = None) -> DataFram
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("violations")) for c in columns])).alias("t"))
     return stacked.select("t.column_name", "t.violations",
                           (F.col("t.violations") == F.lit(0)).alias("passed"))
+
+
+# The eleven sensor types a reading can carry, spelled as the alert rules expect them.
+CANONICAL_SENSOR_TYPES = [
+    "motion", "temperature", "air_quality", "doorbell", "water_leak", "humidity", "light",
+    "excessive_airconditioning", "door_movement", "lock_status", "co2_sensor",
+]
+
+
+def canonical_type(sensor_type: str = "sensor_type"):
+    """Lower case, trimmed, runs of spaces or hyphens as one underscore; NULL unless a known type."""
+    name = F.regexp_replace(F.lower(F.trim(F.col(sensor_type))), r"[\s\-]+", "_")
+    return F.when(name.isin(*CANONICAL_SENSOR_TYPES), name)
+
+
+def type_variants(readings: DataFrame, rules=None) -> DataFrame:
+    """Misspelled sensor types: rows per spelling and the alerts those rows miss.
+
+    A variant is a non-null type that is not one of the canonical names.
+    ``missed_alerts`` counts its rows that would break the alert rule of
+    their canonical type, had the type been spelled exactly.
+    """
+    from roomwise.operators.alerts import alert_predicate, default_rules
+
+    rules = rules or default_rules()
+    variants = readings.filter(F.col("sensor_type").isNotNull()
+                               & ~F.col("sensor_type").isin(*CANONICAL_SENSOR_TYPES))
+    spelled = variants.select(F.col("sensor_type").alias("variant"), canonical_type().alias("sensor_type"),
+                              "value", "severity")
+    return (spelled.groupBy(F.col("variant").alias("sensor_type"), F.col("sensor_type").alias("canonical_type"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(F.coalesce(alert_predicate(rules), F.lit(False))).alias("missed_alerts")))

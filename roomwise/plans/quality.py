@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from roomwise.operators.alerts import raise_alerts
-from roomwise.operators.quality import (ACCEPTED_SENSOR_TYPES, ALERT_REQUIRED_COLUMNS, not_null_report,
-                                        null_in, temperature_out_of_range, type_outside_set)
+from roomwise.operators.quality import (ACCEPTED_SENSOR_TYPES, ALERT_REQUIRED_COLUMNS, CANONICAL_SENSOR_TYPES,
+                                        not_null_report, null_in, temperature_out_of_range, type_outside_set,
+                                        type_variants)
 from roomwise.plans.alerts import ALERTS_SQL
-from roomwise.plans.sql_fragments import STAGING_CTE
+from roomwise.plans.sql_fragments import ALERT_RULES_SQL, STAGING_CTE
 from roomwise.plans.staging import staged
 from roomwise.session import ensure_utc, fresh_folder
 from roomwise.sources.tables import read_table
@@ -37,6 +38,21 @@ QUALITY_CHECKS_SQL = " UNION ALL ".join(
     + [f"SELECT 'alerts_{c}_not_null' AS test_name, 'alerts' AS model, count(*) FILTER (WHERE {c} IS NULL) AS failures, "
        f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM ({ALERTS_SQL})" for c in ALERT_REQUIRED_COLUMNS])
 
+_CANONICAL_SQL = ", ".join(f"'{t}'" for t in CANONICAL_SENSOR_TYPES)
+_ANY_ALERT_ON_CANONICAL = " OR ".join(f"({c})" for c in ALERT_RULES_SQL.values()).replace(
+    "sensor_type =", "canonical_type =")
+
+SENSOR_TYPE_VARIANTS_SQL = f"""
+WITH v AS (
+  SELECT sensor_type, value, severity,
+         CASE WHEN regexp_replace(lower(trim(sensor_type)), '[\\s\\-]+', '_', 'g') IN ({_CANONICAL_SQL})
+              THEN regexp_replace(lower(trim(sensor_type)), '[\\s\\-]+', '_', 'g') END AS canonical_type
+  FROM sensor_readings
+  WHERE sensor_type IS NOT NULL AND sensor_type NOT IN ({_CANONICAL_SQL}))
+SELECT sensor_type, canonical_type, count(*) AS readings,
+       count(*) FILTER (WHERE coalesce({_ANY_ALERT_ON_CANONICAL}, false)) AS missed_alerts
+FROM v GROUP BY sensor_type, canonical_type"""
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("test_name", T.StringType()), T.StructField("model", T.StringType()),
     T.StructField("failures", T.LongType()), T.StructField("passed", T.BooleanType()),
@@ -95,3 +111,9 @@ def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = read_table(spark, tables_dir, "sensor_readings")
     return run_quality_checks(spark, staged(spark, tables_dir), raise_alerts(readings),
                               fresh_folder(spark, "quality"))
+
+
+def sensor_type_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Misspelled sensor types in the raw readings and the alerts their rows miss."""
+    ensure_utc(spark)
+    return type_variants(read_table(spark, tables_dir, "sensor_readings"))

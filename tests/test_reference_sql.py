@@ -31,6 +31,7 @@ CASES = [
     (quality.check_sensor_type_in_set, quality.SENSOR_TYPE_SET_VIOLATIONS_SQL),
     (quality.check_alerts_not_null, quality.ALERTS_NOT_NULL_SQL),
     (quality.quality_checks, quality.QUALITY_CHECKS_SQL),
+    (quality.sensor_type_variants, quality.SENSOR_TYPE_VARIANTS_SQL),
     (reports.sensors_per_type, reports.SENSORS_PER_TYPE_SQL),
     (reports.temperature_range_by_manufacturer, reports.TEMPERATURE_RANGE_BY_MANUFACTURER_SQL),
     (reports.metric_trends, reports.METRIC_TRENDS_SQL),
