@@ -28,6 +28,8 @@ from roomwise.plans.messages import land_batch
 from roomwise.schemas import MESSAGE_FIELDS
 
 OFFSET_BUCKET = 1_000_000
+# Most (partition, offset bucket) pairs one batch may touch for the ledger to be pruned by a literal filter.
+MAX_TOUCHED_BUCKETS = 10_000
 
 RAW_TABLE_COLUMNS = RECORD_KEY + MESSAGE_FIELDS + ["postal_code"]
 
@@ -48,10 +50,20 @@ def unseen_records(batch: DataFrame, batch_id: int, ledger_path: str) -> DataFra
     except AnalysisException:
         return batch
     touched = _with_bucket(batch.select(*RECORD_KEY)).select("kafka_partition", "offset_bucket").distinct()
-    seen = (ledger.filter(F.col("batch_id") != F.lit(batch_id))
-            .join(touched, ["kafka_partition", "offset_bucket"], "left_semi")
-            .select(*RECORD_KEY))
-    return batch.join(seen, RECORD_KEY, "left_anti")
+    earlier = ledger.filter(F.col("batch_id") != F.lit(batch_id))
+    pairs = touched.limit(MAX_TOUCHED_BUCKETS + 1).collect()
+    if len(pairs) <= MAX_TOUCHED_BUCKETS:
+        # A literal predicate on the partition columns: only the touched ledger folders are listed and read.
+        by_partition: dict[int, list[int]] = {}
+        for p, b in pairs:
+            by_partition.setdefault(p, []).append(b)
+        keep = F.lit(False)
+        for p, buckets in by_partition.items():
+            keep = keep | ((F.col("kafka_partition") == F.lit(p)) & F.col("offset_bucket").isin(*buckets))
+        seen = earlier.filter(keep)
+    else:
+        seen = earlier.join(touched, ["kafka_partition", "offset_bucket"], "left_semi")
+    return batch.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
 
 
 def record_keys(records: DataFrame, batch_id: int, ledger_path: str) -> None:
