@@ -53,13 +53,13 @@ def last_reported_per_sensor(readings: DataFrame) -> DataFrame:
 def silent_sensors(readings: DataFrame, quiet_hours: float = 24.0) -> DataFrame:
     """Sensors whose newest reading is more than ``quiet_hours`` before the newest of all.
 
-    The reference time is a scalar subquery, computed once and compared
+    The data's newest time is a scalar subquery, computed once and compared
     inside the per-sensor aggregate's output.
     """
-    reference = readings.agg(F.max("timestamp")).scalar()
+    data_now = readings.agg(F.max("timestamp")).scalar()
     per_sensor = (readings.filter(F.col("sensor_id").isNotNull())
                   .groupBy("sensor_id").agg(F.max("timestamp").alias("last_reported")))
-    gap = hours_between(F.col("last_reported"), reference)
+    gap = hours_between(F.col("last_reported"), data_now)
     return (per_sensor.select("sensor_id", "last_reported", gap.alias("silent_hours"))
             .filter(F.col("silent_hours") > F.lit(quiet_hours)))
 

@@ -1,4 +1,4 @@
-"""SQL pieces shared by the reference queries (DuckDB dialect)."""
+"""SQL pieces shared by the expected-result queries (DuckDB dialect)."""
 
 RAW_COLUMNS_SQL = ("sensor_id, sensor_type, value, \"timestamp\", latitude, longitude, city, state, "
                    "device_model, manufacturer, firmware_version, energy_usage, weather_conditions, "

@@ -1,4 +1,4 @@
-"""Helpers shared by the tests: the test-data folder, DuckDB reference runs, result comparison."""
+"""Helpers shared by the tests: the test-data folder, DuckDB runs of expected-result SQL, result comparison."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run by DuckDB, on the small and the odd tables."""
+"""Each job against its expected-result SQL run by DuckDB, on the small and the odd tables."""
 
 import pytest
 
@@ -63,13 +63,13 @@ ORDERED = [(marts.last_reported_summary, marts.LAST_REPORTED_SUMMARY_SQL),
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, job, sql):
+def test_matches_result_sql(spark, folder, job, sql):
     d = tables_dir(folder)
     assert_same_rows(spark_rows(job(spark, d)), duckdb_rows(d, sql))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", ORDERED, ids=[c[0].__name__ for c in ORDERED])
-def test_ordered_matches_reference_sql(spark, folder, job, sql):
+def test_ordered_matches_result_sql(spark, folder, job, sql):
     d = tables_dir(folder)
     assert_same_rows(spark_rows(job(spark, d)), duckdb_rows(d, sql), ordered=True)
