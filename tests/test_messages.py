@@ -155,3 +155,11 @@ def test_landing_replay_replaces_batch(spark):
     assert back.count() == decoded.count()
     assert back.select("kafka_partition", "kafka_offset").distinct().count() == back.count()
     assert folder
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landing_reads_back_the_decoded_records_with_their_date(spark, folder):
+    landed = jobs.parquet_landing(spark, tables_dir(folder))
+    acc, _ = brute_force(_messages(spark, folder).collect())
+    expected = [r + (r[5].date(),) for r in acc]
+    assert_same_rows([norm_row(r) for r in landed.collect()], expected)

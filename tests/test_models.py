@@ -83,3 +83,17 @@ def test_anomaly_view_follows_new_staging_rows(spark):
     after = warehouse.table("marts", "anomaly_detection")
     assert after.filter(F.col("value") == 1e9).count() == 1
     assert after.count() != before or after.filter(F.col("value") == 1e9).first().value_anomaly == "High"
+
+
+def test_model_run_counts_equal_the_expected_results(spark):
+    from roomwise.plans import alerts, marts, model_run, staging
+    from support import duckdb_rows
+    d = tables_dir("odd")
+    report = {r.name: r.rows for r in model_run.daily_model_refresh(spark, d).collect()}
+
+    def count(sql):
+        return duckdb_rows(d, f"SELECT count(*) FROM ({sql})")[0][0]
+
+    assert report == {"stg_sensor_readings": count(staging.STAGING_SQL), "alerts": count(alerts.ALERTS_SQL),
+                      "anomaly_detection": count(marts.ANOMALY_MART_SQL),
+                      "last_reported": count(marts.LAST_REPORTED_SUMMARY_SQL)}
