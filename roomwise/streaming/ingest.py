@@ -191,6 +191,16 @@ def read_vector_table(spark, table_path: str) -> DataFrame:
     return latest_per_id(spark.read.parquet(table_path).drop("batch_id")).drop("version")
 
 
+def compact_vector_table(spark, table_path: str, snapshot_path: str) -> DataFrame:
+    """Write the newest version of every id as one snapshot, keeping versions for later upserts.
+
+    A stream can keep appending to ``table_path``; readers of the snapshot
+    skip the per-id resolution.  Returns the snapshot.
+    """
+    latest_per_id(spark.read.parquet(table_path).drop("batch_id")).write.parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path).drop("version")
+
+
 def start_vector_stream(stream: DataFrame, table_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Stream readings into the vector table keyed by sensor and second.

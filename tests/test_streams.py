@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roomwise.operators.alerts import raise_alerts
 from roomwise.operators.messages import classify_messages, decode_messages
-from roomwise.streaming.ingest import (IngestSinks, latest_per_id, raw_rows, read_raw_table, read_vector_table,
-                                       start_alert_stream, start_ingest, start_vector_stream, vector_candidates)
+from roomwise.streaming.ingest import (IngestSinks, compact_vector_table, latest_per_id, raw_rows, read_raw_table,
+                                       read_vector_table, start_alert_stream, start_ingest, start_vector_stream,
+                                       vector_candidates)
 from roomwise.streaming.sources import message_stream
 from support import assert_same_rows, norm_row, tables_dir
 
@@ -95,3 +96,4 @@ def test_vector_stream_upserts_latest_version(spark, topic_files):
     assert table.select("id").distinct().count() == table.count()
     assert_same_rows(rows(table), expected)
     assert table.filter(F.size("values") != 3).count() == 0
+    assert_same_rows(rows(compact_vector_table(spark, f"{run}/t", f"{run}/snapshot")), expected)
