@@ -182,7 +182,7 @@ def cosine_top_k(vectors: DataFrame, searches: DataFrame, k: int = 5, dimension:
 
 def approx_cosine_top_k(vectors: DataFrame, searches: DataFrame, k: int = 5, n_lists: int = 32,
                         n_probe: int = 6, dimension: int = VECTOR_DIMENSION, seed: int = 7,
-                        max_searches: int = MAX_SEARCHES) -> DataFrame:
+                        max_searches: int = MAX_SEARCHES, max_iter: int = 8) -> DataFrame:
     """Approximate top ``k`` by cosine with an inverted-file index over unit vectors.
 
     K-means splits the unit vectors into ``n_lists`` lists; each search
@@ -196,7 +196,8 @@ def approx_cosine_top_k(vectors: DataFrame, searches: DataFrame, k: int = 5, n_l
     table = (with_norm(vectors).filter((F.size("values") == F.lit(dimension)) & (F.col("_norm") > 0))
              .select("id", "values", "_norm", F.to_json("metadata").alias("meta_json")))
     unit = table.withColumn("features", array_to_vector(F.transform("values", lambda x: x / F.col("_norm"))))
-    model = KMeans(k=n_lists, seed=seed, featuresCol="features", predictionCol="_list").fit(unit)
+    model = KMeans(k=n_lists, seed=seed, maxIter=max_iter, featuresCol="features",
+                   predictionCol="_list").fit(unit)
     centers = np.array([c for c in model.clusterCenters()])
     indexed = model.transform(unit).drop("features")
     if len(request_ids) == 0:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -96,12 +98,16 @@ def run_quality_checks(spark: SparkSession, staged_rows: DataFrame, alerts: Data
         ("sensor_id_not_null", "staging", null_in(s, "sensor_id")),
         ("sensor_type_in_set", "staging", type_outside_set(s)),
     ] + [(f"alerts_{c}_not_null", "alerts", null_in(a, c)) for c in ALERT_REQUIRED_COLUMNS]
-    report = []
-    for name, model, violations in tests:
+    def run(test):
+        name, model, violations = test
         path = f"{out_dir}/violations/{name}"
         violations.write.parquet(path)
         failures = spark.read.parquet(path).count()
-        report.append((name, model, failures, failures == 0))
+        return name, model, failures, failures == 0
+
+    # The tests are independent Spark jobs; submitting them together lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=len(tests)) as pool:
+        report = list(pool.map(run, tests))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
