@@ -14,10 +14,20 @@ ACCEPTED_SENSOR_TYPES = [
 ALERT_REQUIRED_COLUMNS = ["sensor_type", "value", "severity"]
 
 
+def temperature_violation(low: float = 20, high: float = 100):
+    """Temperature below ``low`` or above ``high``; a NULL value passes."""
+    v = F.col("value")
+    return (F.col("sensor_type") == F.lit("temperature")) & ((v < F.lit(low)) | (v > F.lit(high)))
+
+
+def type_set_violation(accepted: list[str] | None = None):
+    """A non-null type that is not one of ``accepted``."""
+    return F.col("sensor_type").isNotNull() & ~F.col("sensor_type").isin(*(accepted or ACCEPTED_SENSOR_TYPES))
+
+
 def temperature_out_of_range(staged: DataFrame, low: float = 20, high: float = 100) -> DataFrame:
     """Temperature rows below ``low`` or above ``high``; a NULL value passes."""
-    v = F.col("value")
-    return staged.filter((F.col("sensor_type") == F.lit("temperature")) & ((v < F.lit(low)) | (v > F.lit(high))))
+    return staged.filter(temperature_violation(low, high))
 
 
 def null_in(df: DataFrame, column: str) -> DataFrame:
@@ -26,8 +36,17 @@ def null_in(df: DataFrame, column: str) -> DataFrame:
 
 def type_outside_set(staged: DataFrame, accepted: list[str] | None = None) -> DataFrame:
     """Rows whose non-null type is not one of ``accepted``."""
-    accepted = accepted or ACCEPTED_SENSOR_TYPES
-    return staged.filter(F.col("sensor_type").isNotNull() & ~F.col("sensor_type").isin(*accepted))
+    return staged.filter(type_set_violation(accepted))
+
+
+def tag_violations(df: DataFrame, tests: list[tuple[str, object]]) -> DataFrame:
+    """One row per (row, failed test): ``df``'s columns and ``test_name``; passing rows drop out.
+
+    All tests of one table run in a single scan.
+    """
+    failed = F.filter(F.array(*[F.when(F.coalesce(check, F.lit(False)), F.lit(name)) for name, check in tests]),
+                      lambda t: t.isNotNull())
+    return df.withColumn("test_name", F.explode(failed))
 
 
 def not_null_report(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

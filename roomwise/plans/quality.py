@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomwise.operators.alerts import raise_alerts
 from roomwise.operators.quality import (ACCEPTED_SENSOR_TYPES, ALERT_REQUIRED_COLUMNS, CANONICAL_SENSOR_TYPES,
-                                        not_null_report, null_in, temperature_out_of_range, type_outside_set,
+                                        not_null_report, null_in, tag_violations, temperature_out_of_range,
+                                        temperature_violation, type_outside_set, type_set_violation,
                                         type_variants)
 from roomwise.plans.alerts import ALERTS_SQL
 from roomwise.plans.sql_fragments import ALERT_RULES_SQL, STAGING_CTE
@@ -86,28 +87,25 @@ def run_quality_checks(spark: SparkSession, staged_rows: DataFrame, alerts: Data
                        out_dir: str) -> DataFrame:
     """Run all six tests, keep each test's violating rows under ``out_dir``, report failures.
 
-    Staging and alerts are stored first so the tests read them instead of
-    recomputing the join; every test runs even when another fails.
+    Each table is scanned once: every violating row is tagged with the tests
+    it fails and written partitioned by test name, so
+    ``out_dir/<model>/test_name=<test>`` holds that test's violations.  Every
+    test runs even when another fails.
     """
-    staged_path, alerts_path = f"{out_dir}/staging", f"{out_dir}/alerts"
-    staged_rows.write.parquet(staged_path)
-    alerts.write.parquet(alerts_path)
-    s, a = spark.read.parquet(staged_path), spark.read.parquet(alerts_path)
-    tests = [
-        ("temperature_range", "staging", temperature_out_of_range(s)),
-        ("sensor_id_not_null", "staging", null_in(s, "sensor_id")),
-        ("sensor_type_in_set", "staging", type_outside_set(s)),
-    ] + [(f"alerts_{c}_not_null", "alerts", null_in(a, c)) for c in ALERT_REQUIRED_COLUMNS]
-    def run(test):
-        name, model, violations = test
-        path = f"{out_dir}/violations/{name}"
-        violations.write.parquet(path)
-        failures = spark.read.parquet(path).count()
-        return name, model, failures, failures == 0
-
-    # The tests are independent Spark jobs; submitting them together lets the scheduler overlap them.
-    with ThreadPoolExecutor(max_workers=len(tests)) as pool:
-        report = list(pool.map(run, tests))
+    suites = {
+        "staging": (staged_rows, [("temperature_range", temperature_violation()),
+                                  ("sensor_id_not_null", F.col("sensor_id").isNull()),
+                                  ("sensor_type_in_set", type_set_violation())]),
+        "alerts": (alerts, [(f"alerts_{c}_not_null", F.col(c).isNull()) for c in ALERT_REQUIRED_COLUMNS]),
+    }
+    failures = {}
+    for model, (rows, tests) in suites.items():
+        path = f"{out_dir}/{model}"
+        tag_violations(rows, tests).write.partitionBy("test_name").parquet(path)
+        counts = spark.read.parquet(path).groupBy("test_name").count().collect()
+        failures.update({r.test_name: r["count"] for r in counts})
+    report = [(name, model, failures.get(name, 0), failures.get(name, 0) == 0)
+              for model, (_, tests) in suites.items() for name, _ in tests]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

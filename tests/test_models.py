@@ -97,3 +97,18 @@ def test_model_run_counts_equal_the_expected_results(spark):
     assert report == {"stg_sensor_readings": count(staging.STAGING_SQL), "alerts": count(alerts.ALERTS_SQL),
                       "anomaly_detection": count(marts.ANOMALY_MART_SQL),
                       "last_reported": count(marts.LAST_REPORTED_SUMMARY_SQL)}
+
+
+def test_quality_checks_keep_each_tests_violations(spark):
+    from roomwise.plans.quality import run_quality_checks
+    from roomwise.operators.alerts import raise_alerts
+    from roomwise.plans.staging import staged
+    d = tables_dir("odd")
+    out = fresh_folder(spark, "quality-test")
+    readings = spark.read.parquet(f"{d}/sensor_readings.parquet")
+    report = {r.test_name: r.failures for r in run_quality_checks(spark, staged(spark, d), raise_alerts(readings),
+                                                                   out).collect()}
+    kept = spark.read.parquet(f"{out}/staging").filter(F.col("test_name") == "temperature_range")
+    assert kept.count() == report["temperature_range"] > 0
+    assert kept.filter((F.col("value") >= 20) & (F.col("value") <= 100)).count() == 0
+    assert len(report) == 6
