@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from roomwise.operators.anomalies import (anomaly_view_sql, classify, drilldown, last_reported,
                                           type_stats)
-from roomwise.plans.sql_fragments import STAGING_CTE
+from roomwise.operators.staging import stage_readings
+from roomwise.plans.sql_fragments import STAGING_CTE, cell_sql
 from roomwise.plans.staging import staged
 from roomwise.functions.columns import utc_day
-from roomwise.session import fresh_folder
+from roomwise.session import ensure_utc, fresh_folder
+from roomwise.sources.tables import read_table
 from roomwise.sources.warehouse import Warehouse
 
 TYPE_STATS_SQL = f"""WITH {STAGING_CTE}
@@ -111,3 +113,37 @@ def energy_use(staged_rows: DataFrame) -> DataFrame:
 def energy_by_day_postal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Air-conditioning energy use per day and postal code, for the energy dashboard."""
     return energy_use(staged(spark, tables_dir))
+
+
+FANOUT_BIAS_BY_TYPE_SQL = f"""WITH {STAGING_CTE},
+once AS (
+  SELECT r.sensor_type, r.value
+  FROM (SELECT *, {cell_sql('latitude')} AS cell_lat, {cell_sql('longitude')} AS cell_lon FROM sensor_readings
+        WHERE postal_code IS NULL AND latitude IS NOT NULL AND longitude IS NOT NULL) r
+  WHERE EXISTS (SELECT 1 FROM postal_points m WHERE m.postal_code IS NOT NULL
+                  AND {cell_sql('m.latitude')} = r.cell_lat AND {cell_sql('m.longitude')} = r.cell_lon)),
+w AS (SELECT sensor_type, count(*) AS staged_rows, avg(value) AS avg_weighted,
+             stddev_samp(value) AS stddev_weighted FROM staging GROUP BY sensor_type),
+o AS (SELECT sensor_type, count(*) AS readings, avg(value) AS avg_once, stddev_samp(value) AS stddev_once
+      FROM once GROUP BY sensor_type)
+SELECT w.sensor_type, w.staged_rows, o.readings, w.avg_weighted, o.avg_once, w.stddev_weighted, o.stddev_once
+FROM w JOIN o ON w.sensor_type IS NOT DISTINCT FROM o.sensor_type"""
+
+
+def fanout_bias(readings: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per type: statistics of the staged rows (fan-out weighted) beside those of each reading counted once."""
+    weighted = stage_readings(readings, mapping).groupBy("sensor_type").agg(
+        F.count(F.lit(1)).alias("staged_rows"), F.avg("value").alias("avg_weighted"),
+        F.stddev_samp("value").alias("stddev_weighted"))
+    once = stage_readings(readings, mapping, one_per_cell=True).groupBy("sensor_type").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("value").alias("avg_once"),
+        F.stddev_samp("value").alias("stddev_once"))
+    joined = weighted.join(once, weighted["sensor_type"].eqNullSafe(once["sensor_type"]), "inner")
+    return joined.select(weighted["sensor_type"], "staged_rows", "readings", "avg_weighted", "avg_once",
+                         "stddev_weighted", "stddev_once")
+
+
+def fanout_bias_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How repeated mapping points shift each type's mean and deviation, and so its anomaly bands."""
+    ensure_utc(spark)
+    return fanout_bias(read_table(spark, tables_dir, "sensor_readings"), read_table(spark, tables_dir, "postal_points"))

@@ -26,6 +26,7 @@ CASES = [
     (marts.anomaly_mart, marts.ANOMALY_MART_SQL),
     (marts.anomaly_drilldown, marts.ANOMALY_DRILLDOWN_SQL),
     (marts.energy_by_day_postal, marts.ENERGY_BY_DAY_POSTAL_SQL),
+    (marts.fanout_bias_by_type, marts.FANOUT_BIAS_BY_TYPE_SQL),
     (quality.check_temperature_range, quality.TEMPERATURE_RANGE_VIOLATIONS_SQL),
     (quality.check_sensor_id_not_null, quality.SENSOR_ID_NULL_VIOLATIONS_SQL),
     (quality.check_sensor_type_in_set, quality.SENSOR_TYPE_SET_VIOLATIONS_SQL),
