@@ -79,14 +79,19 @@ def reading_value(v: Column) -> Column:
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """Exact decimal epoch seconds to a UTC TIMESTAMP_NTZ, rounded to the microsecond, ties to even."""
-    micros = F.bround(seconds * F.lit(1000000).cast("decimal(7,0)"), 0).cast("long")
+    """Epoch seconds (a double) to a UTC TIMESTAMP_NTZ: ``seconds * 1e6`` rounded to the microsecond, ties to even.
+
+    The product is a double; about a quarter of the fractional epochs sent
+    by sensors land exactly on half a microsecond there, which ``rint``
+    rounds to the even neighbour.
+    """
+    micros = F.rint(seconds * F.lit(1_000_000.0)).cast("long")
     return F.timestamp_add("MICROSECOND", micros, epoch_ntz())
 
 
 def message_timestamp(v: Column) -> Column:
     ts = field(v, "timestamp")
-    return F.when(is_number(ts), epoch_seconds_to_timestamp(F.try_variant_get(ts, "$", "decimal(30,12)")))
+    return F.when(is_number(ts), epoch_seconds_to_timestamp(F.try_variant_get(ts, "$", "double")))
 
 
 def reject_reason(text: Column, v: Column) -> Column:

@@ -66,7 +66,7 @@ def brute_force(rows):
         elif isinstance(ts, bool) or not isinstance(ts, (int, decimal.Decimal)):
             rejected[key] = (p, o, text, "missing_timestamp")
         else:
-            micros = int((decimal.Decimal(ts) * 1000000).to_integral_value(decimal.ROUND_HALF_EVEN))
+            micros = round(float(ts) * 1e6)
             out = {}
             for f in STRINGS:
                 if f not in d:
@@ -119,15 +119,17 @@ def test_boundary_values(spark):
         "{" + base + ', "city": null}', "{bad", "", "[1]", '{"sensor_type": "t", "timestamp": 1}',
         '{"sensor_id": "s", "sensor_type": "t", "timestamp": null}', '{"a": 1, "a": 2}',
         '{"sensor_id": "s", "sensor_type": "t", "timestamp": NaN}',
-        '{"sensor_id": "s", "sensor_type": "t", "timestamp": 0.0000005}',
-        '{"sensor_id": "s", "sensor_type": "t", "timestamp": 0.0000015}',
+        '{"sensor_id": "s", "sensor_type": "t", "timestamp": 1772323618.6309575}',
+        '{"sensor_id": "s", "sensor_type": "t", "timestamp": 1772323618.6309585}',
     ])
     assert [r.value for r in rows[:6]] == [1.0, 0.0, 3.0, None, 7.5, None]
     assert rows[3].city == "Unknown" and rows[3].firmware_version == "v1.0" and rows[6].city is None
     assert [r.reason for r in rows[7:14]] == ["malformed", "malformed", "not_object", "missing_sensor_id",
                                              "missing_timestamp", "malformed", "malformed"]
-    # Half a microsecond rounds to even.
-    assert rows[14].timestamp == EPOCH and rows[15].timestamp == EPOCH + dt.timedelta(microseconds=2)
+    # The double product lands on half a microsecond here; it rounds to the even neighbour.
+    assert 1772323618.6309575 * 1e6 % 1 == 0.5 and 1772323618.6309585 * 1e6 % 1 == 0.5
+    assert rows[14].timestamp == EPOCH + dt.timedelta(microseconds=1772323618630958)
+    assert rows[15].timestamp == EPOCH + dt.timedelta(microseconds=1772323618630958)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
