@@ -106,7 +106,7 @@ def test_tokens_keep_words_and_whole_numbers(spark):
 def test_text_search_finds_a_reading_by_its_own_sentence(spark):
     d = tables_dir("sf0.001")
     sentence = jobs.reading_sentences(spark, d).first()
-    table, encoder = jobs.reading_vector_table(spark.read.parquet(f"{d}/sensor_readings.parquet"))
+    table, encoder, _ = jobs.reading_vector_table(spark.read.parquet(f"{d}/sensor_readings.parquet"))
     q = embed(spark.createDataFrame([(1, sentence.text)], "request_id long, text string"), "text", "vector", encoder)
     top = cosine_top_k(table, q.select("request_id", "vector"), k=5, dimension=encoder.dim).collect()
     assert sentence.id in [r.id for r in top]
