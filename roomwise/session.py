@@ -28,6 +28,9 @@ def build_session(master: str | None = None, app_name: str = "roomwise",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local") and "spark.sql.warehouse.dir" not in (extra or {}):
+        # A local session keeps its catalog folders out of the working directory.
+        builder = builder.config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="roomwise-warehouse-"))
     for key, value in SESSION_SETTINGS.items():
         builder = builder.config(key, value)
     if shuffle_partitions:

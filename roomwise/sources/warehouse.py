@@ -38,8 +38,12 @@ class Warehouse:
     def location(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _database(self, layer: str) -> None:
+        """Create the layer's database with its folder under this warehouse's root."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}.db'")
+
     def _point(self, layer: str, name: str, location: str, recursive: bool) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self._database(layer)
         full = self.qualified(layer, name)
         # Dropping an external table removes catalog metadata only, never data.
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
@@ -86,6 +90,6 @@ class Warehouse:
         self.spark.sql(f"ANALYZE TABLE {self.qualified(layer, name)} COMPUTE STATISTICS FOR COLUMNS {cols}")
 
     def view(self, layer: str, name: str, sql: str) -> DataFrame:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        self._database(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {sql}")
         return self.table(layer, name)

@@ -19,7 +19,7 @@ def _setup(spark, folder):
     return readings, centroids, run
 
 
-@pytest.mark.parametrize("batch_size", [None, 100])
+@pytest.mark.parametrize("batch_size", [None, 400])
 def test_rounds_reach_a_fixed_point(spark, batch_size):
     readings, centroids, run = _setup(spark, "sf0.001")
     added = enrich_until_done(spark, readings, f"{run}/mapping", centroids, run, batch_size=batch_size)
