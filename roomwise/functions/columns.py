@@ -71,11 +71,6 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(3_600_000_000.0)
 
 
-def micros_to_timestamp(micros: Column) -> Column:
-    """Epoch microseconds to a UTC TIMESTAMP_NTZ."""
-    return F.timestamp_add("MICROSECOND", micros, epoch_ntz())
-
-
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
                  radius_km: float = EARTH_RADIUS_KM) -> Column:
     """Great-circle distance on a sphere, in kilometres."""
@@ -95,10 +90,6 @@ def fixed6(x: Column | str) -> Column:
     return _col(x).cast("decimal(38,6)").cast("string")
 
 
-def blank_to_unknown(c: Column | str) -> Column:
-    return F.coalesce(_col(c).cast("string"), F.lit("unknown"))
-
-
 def is_unknown_place(city: Column | str) -> Column:
     """City missing, or ``unknown`` after trimming white space, ignoring case."""
     c = _col(city)

@@ -92,3 +92,21 @@ def test_summary_orders_by_count_then_type_with_null_last(spark):
     rows = [reading(t, 1.0) for t in ("b", "a", None, "c", "c")]
     staged = spark.createDataFrame(rows, RAW_SCHEMA).drop("loaded_at")
     assert [r.sensor_type for r in last_reported(staged).collect()] == ["c", "a", "b", None]
+
+
+def test_batch_stamp_labels(spark):
+    from roomwise.functions.columns import batch_stamp
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 7, 5, 9, 250000),)], "t timestamp_ntz")
+    row = df.select(batch_stamp("t").alias("a"), batch_stamp("t", by_epoch_second=True).alias("b")).first()
+    assert (row.a, row.b) == ("20260301_070509", "1772348709")
+
+
+def test_wide_files_read_back_with_name_and_position(spark, tmp_path):
+    from roomwise.schemas import WIDE_FILE_SCHEMA
+    from roomwise.sources.files import read_wide_files
+    rows = [(T0, "s1", "temperature", None, 21.5, 40.0, None, None, None, "OK"),
+            (T0, "s2", "motion", None, None, None, None, None, None, "BAD")]
+    spark.createDataFrame(rows, WIDE_FILE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    got = read_wide_files(spark, str(tmp_path / "landed")).orderBy("file_row").collect()
+    assert [r.file_row for r in got] == [0, 1] and got[0].source_file.endswith(".parquet")
+    assert got[1].anomaly_status == "BAD" and got[0].temperature == 21.5
