@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomwise.session import ensure_utc, fresh_folder
+from roomwise.sources.tables import table_path
 from roomwise.streaming.ingest import (IngestSinks, read_alert_sink, read_raw_table, read_vector_table,
                                        start_alert_stream, start_ingest, start_vector_stream)
 from roomwise.streaming.sources import message_stream
 
-TOPIC_TABLE = "reading_messages.parquet"
+TOPIC_TABLE = "reading_messages"
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored topic as a stream: its directory of part files, or the single local file's folder filtered to it."""
     ensure_utc(spark)
-    return message_stream(spark, tables_dir, glob=TOPIC_TABLE)
+    path = table_path(tables_dir, TOPIC_TABLE)
+    if "://" not in path and os.path.isfile(path.removeprefix("file:")):
+        return message_stream(spark, tables_dir, glob=os.path.basename(path))
+    return message_stream(spark, path)
 
 
 def ingest_reading_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
