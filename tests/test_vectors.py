@@ -111,3 +111,19 @@ def test_text_search_finds_a_reading_by_its_own_sentence(spark):
     top = cosine_top_k(table, q.select("request_id", "vector"), k=5, dimension=encoder.dim).collect()
     assert sentence.id in [r.id for r in top]
     assert top[0].score == pytest.approx(1.0)
+
+
+def test_load_upserts_into_an_existing_table(spark, tmp_path):
+    spark.createDataFrame([("a", [1.0, 2.0, 3.0], {}), ("c", [0.0, 0.0, 1.0], {})], VEC).write.parquet(
+        str(tmp_path / "v1"))
+    lines = [("f1", 1, '{"ID": "a", "STREAM_VALUES": [9, 9, 9], "METADATA": {"K": 1}}'),
+             ("f1", 2, '{"ID": "b", "STREAM_VALUES": [1, 1, 1]}'),
+             ("f2", 1, '{"ID": "a", "STREAM_VALUES": [7, 7, 7]}'),
+             ("f2", 2, "{not json")]
+    df = spark.createDataFrame(lines, "source_file string, line_no long, line string")
+    table = jobs.load_vector_lines(spark, parse_vector_lines(df), str(tmp_path / "v2"), existing=str(tmp_path / "v1"),
+                                   rejects_path=str(tmp_path / "rejects"))
+    got = {r.id: (list(r.values), dict(r.metadata)) for r in table.collect()}
+    assert got == {"a": ([7.0, 7.0, 7.0], {}), "b": ([1.0, 1.0, 1.0], {}), "c": ([0.0, 0.0, 1.0], {})}
+    rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    assert [(r.source_file, r.line_no, r.reason) for r in rejects] == [("f2", 2, "invalid_json")]
