@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roomwise.operators.alerts import daily_rule_counts, raise_alerts, rules_named
-from roomwise.plans.sql_fragments import ALERT_RULES_SQL, ANY_ALERT_SQL
+from roomwise.functions.columns import utc_day
+from roomwise.operators.alerts import daily_rule_counts, default_rules, raise_alerts, rule_name, rules_named
+from roomwise.operators.places import fill_city_state
+from roomwise.plans.sql_fragments import ALERT_RULES_SQL, ANY_ALERT_SQL, CITY_ENRICHED_CTE
 from roomwise.session import ensure_utc, fresh_folder
 from roomwise.sources.tables import read_table
 from roomwise.sources.warehouse import Warehouse
@@ -68,3 +71,27 @@ def alert_rule_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts and distinct alerting sensors per rule and UTC day, for dashboards."""
     ensure_utc(spark)
     return daily_rule_counts(read_table(spark, tables_dir, "sensor_readings"))
+
+
+ALERTS_BY_PLACE_DAILY_SQL = "WITH " + CITY_ENRICHED_CTE.strip() + """
+SELECT rule, day, city, state, count(*) AS alerts, count(DISTINCT sensor_id) AS sensors FROM (""" + \
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS rule, CAST(\"timestamp\" AS DATE) AS day, city, state, sensor_id "
+        f"FROM city_enriched WHERE {cond}" for name, cond in ALERT_RULES_SQL.items()) + \
+    ") GROUP BY rule, day, city, state"
+
+
+def alerts_by_place(readings: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Alerts and alerting sensors per rule, UTC day and place, unknown places filled from coordinates."""
+    rules = default_rules()
+    alerting = raise_alerts(readings, rules)
+    return (fill_city_state(alerting, boxes)
+            .select(rule_name(rules).alias("rule"), utc_day("timestamp").alias("day"), "city", "state", "sensor_id")
+            .groupBy("rule", "day", "city", "state")
+            .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("sensor_id").alias("sensors")))
+
+
+def alerts_by_place_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily alerts per rule and metro area, for the regional monitoring dashboard."""
+    ensure_utc(spark)
+    return alerts_by_place(read_table(spark, tables_dir, "sensor_readings"), read_table(spark, tables_dir, "metro_areas"))

@@ -16,6 +16,7 @@ CASES = [
     (alerts.co2_alerts, alerts.CO2_ALERTS_SQL),
     (alerts.humidity_alerts, alerts.HUMIDITY_ALERTS_SQL),
     (alerts.alert_rule_daily_counts, alerts.ALERT_RULE_DAILY_COUNTS_SQL),
+    (alerts.alerts_by_place_daily, alerts.ALERTS_BY_PLACE_DAILY_SQL),
     (staging.staging_full_refresh, staging.STAGING_SQL),
     (staging.staging_incremental, staging.STAGING_INCREMENTAL_SQL),
     (staging.raw_high_water_mark, staging.HIGH_WATER_MARK_SQL),
