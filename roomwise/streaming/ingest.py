@@ -8,8 +8,8 @@ Exactly-once results come from three pieces:
   dynamic partition overwrite, so a replayed batch replaces its own files;
 - a ledger of record keys (partition, offset) written by earlier batches
   removes redelivered copies.  The ledger is partitioned by Kafka partition
-  and offset bucket, and a batch reads only the buckets its own keys fall
-  in, so the check costs the same however long the stream has run.  No
+  and offset bucket, and a batch lists and reads only the buckets its own
+  keys fall in, so the check costs the same however long the stream has run.  No
   watermark is involved, so no record is ever dropped for arriving late.
 """
 
@@ -41,29 +41,34 @@ def _with_bucket(df: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
 def unseen_records(batch: DataFrame, batch_id: int, ledger_path: str) -> DataFrame:
     """The batch's distinct records that no earlier batch has recorded in the ledger.
 
-    Keys recorded by an earlier attempt of this same batch do not count, so
-    a replayed batch reproduces its output exactly.
+    Only the ledger folders of the (Kafka partition, offset bucket) pairs the
+    batch touches are listed and read: a brace glob names them, and a literal
+    filter keeps the exact pairs.  Keys recorded by an earlier attempt of this
+    same batch do not count, so a replayed batch reproduces its output exactly.
     """
+    spark = batch.sparkSession
     batch = batch.dropDuplicates(RECORD_KEY)
+    touched = _with_bucket(batch.select(*RECORD_KEY)).select("kafka_partition", "offset_bucket").distinct()
+    pairs = touched.limit(MAX_TOUCHED_BUCKETS + 1).collect()
     try:
-        ledger = batch.sparkSession.read.parquet(ledger_path)
+        if len(pairs) <= MAX_TOUCHED_BUCKETS:
+            if not pairs:
+                return batch
+            partitions = ",".join(sorted({str(p) for p, _ in pairs}))
+            buckets = ",".join(sorted({str(b) for _, b in pairs}))
+            folders = f"{ledger_path}/kafka_partition={{{partitions}}}/offset_bucket={{{buckets}}}"
+            ledger = spark.read.option("basePath", ledger_path).parquet(folders)
+            keep = F.lit(False)
+            for p, b in pairs:
+                keep = keep | ((F.col("kafka_partition") == F.lit(p)) & (F.col("offset_bucket") == F.lit(b)))
+            seen = ledger.filter(keep)
+        else:
+            seen = spark.read.parquet(ledger_path).join(touched, ["kafka_partition", "offset_bucket"], "left_semi")
     except AnalysisException:
+        # No ledger folder for these keys yet: nothing was recorded before.
         return batch
-    touched = _with_bucket(batch.select(*RECORD_KEY)).select("kafka_partition", "offset_bucket").distinct()
-    earlier = ledger.filter(F.col("batch_id") != F.lit(batch_id))
-    pairs = touched.limit(MAX_TOUCHED_BUCKETS + 1).collect()
-    if len(pairs) <= MAX_TOUCHED_BUCKETS:
-        # A literal predicate on the partition columns: only the touched ledger folders are listed and read.
-        by_partition: dict[int, list[int]] = {}
-        for p, b in pairs:
-            by_partition.setdefault(p, []).append(b)
-        keep = F.lit(False)
-        for p, buckets in by_partition.items():
-            keep = keep | ((F.col("kafka_partition") == F.lit(p)) & F.col("offset_bucket").isin(*buckets))
-        seen = earlier.filter(keep)
-    else:
-        seen = earlier.join(touched, ["kafka_partition", "offset_bucket"], "left_semi")
-    return batch.join(seen.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+    seen = seen.filter(F.col("batch_id") != F.lit(batch_id)).select(*RECORD_KEY)
+    return batch.join(seen, RECORD_KEY, "left_anti")
 
 
 def record_keys(records: DataFrame, batch_id: int, ledger_path: str) -> None:

@@ -97,3 +97,20 @@ def test_vector_stream_upserts_latest_version(spark, topic_files):
     assert_same_rows(rows(table), expected)
     assert table.filter(F.size("values") != 3).count() == 0
     assert_same_rows(rows(compact_vector_table(spark, f"{run}/t", f"{run}/snapshot")), expected)
+
+
+def test_redelivered_records_in_a_later_batch_add_nothing(spark):
+    from roomwise.streaming.ingest import ingest_batch
+    msgs = spark.read.parquet(f"{tables_dir('sf0.001')}/reading_messages.parquet")
+    first = msgs.filter(F.col("kafka_offset") < 100)
+    second = msgs.filter((F.col("kafka_offset") >= 50) & (F.col("kafka_offset") < 150))
+    run = tempfile.mkdtemp(prefix="ledger-")
+    sinks = IngestSinks(f"{run}/landing", f"{run}/raw", f"{run}/quarantine", f"{run}/cp")
+    ingest_batch(first, 0, sinks)
+    ingest_batch(second, 1, sinks)
+    ingest_batch(second, 1, sinks)  # a replay of the same batch replaces its own output
+    raw = read_raw_table(spark, sinks.raw_table)
+    quarantined = spark.read.parquet(sinks.quarantine)
+    distinct = msgs.filter(F.col("kafka_offset") < 150).select("kafka_partition", "kafka_offset").distinct().count()
+    assert raw.count() + quarantined.count() == distinct
+    assert raw.select("kafka_partition", "kafka_offset").distinct().count() == raw.count()
