@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomwise.session import ensure_utc, fresh_folder
 from roomwise.sources.tables import table_path
-from roomwise.streaming.ingest import (IngestSinks, read_alert_sink, read_raw_table, read_vector_table,
-                                       start_alert_stream, start_ingest, start_vector_stream)
+from roomwise.streaming.ingest import (IngestSinks, batch_report, read_alert_sink, read_raw_table,
+                                       read_vector_table, start_alert_stream, start_ingest, start_vector_stream)
 from roomwise.streaming.sources import message_stream
 
 TOPIC_TABLE = "reading_messages"
@@ -32,6 +32,14 @@ def ingest_reading_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_table(spark, sinks.raw_table)
 
 
+def ingest_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into the sinks and report each micro-batch's accepted, rejected and landed records."""
+    run = fresh_folder(spark, "ingest")
+    sinks = IngestSinks(f"{run}/landing", f"{run}/raw", f"{run}/quarantine", f"{run}/checkpoint")
+    start_ingest(_topic(spark, tables_dir), sinks).awaitTermination()
+    return batch_report(spark, sinks)
+
+
 def stream_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Threshold alerts raised continuously from the topic; the alert sink's rows."""
     run = fresh_folder(spark, "stream-alerts")

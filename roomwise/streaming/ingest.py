@@ -215,3 +215,31 @@ def start_vector_stream(stream: DataFrame, table_path: str, checkpoint: str,
     """
     return _writer(stream, lambda df, batch_id: upsert_vectors_batch(df, batch_id, table_path), checkpoint,
                    available_now).start()
+
+
+def batch_report(spark, sinks: IngestSinks) -> DataFrame:
+    """Per micro-batch of an ingest: accepted, rejected and landed records, and the event-time span.
+
+    Read from the sinks, which are partitioned by batch, so the report costs
+    one aggregate per sink and follows replays (a replayed batch replaced its
+    own partitions).
+    """
+    raw = (spark.read.parquet(sinks.raw_table).groupBy("batch_id")
+           .agg(F.count(F.lit(1)).alias("accepted"), F.min("timestamp").alias("first_event"),
+                F.max("timestamp").alias("last_event")))
+    landed = spark.read.parquet(sinks.landing).groupBy("batch_id").agg(F.count(F.lit(1)).alias("landed"))
+    keys = raw.select("batch_id").unionByName(landed.select("batch_id"))
+    try:
+        quarantined = spark.read.parquet(sinks.quarantine).groupBy("batch_id").agg(
+            F.count(F.lit(1)).alias("rejected"))
+        keys = keys.unionByName(quarantined.select("batch_id"))
+    except AnalysisException:
+        quarantined = None
+    report = keys.distinct().join(raw, "batch_id", "left").join(landed, "batch_id", "left")
+    rejected_count = F.lit(0).cast("long")
+    if quarantined is not None:
+        report = report.join(quarantined, "batch_id", "left")
+        rejected_count = F.coalesce(F.col("rejected"), F.lit(0)).cast("long")
+    return report.select("batch_id", F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
+                         rejected_count.alias("rejected"),
+                         F.coalesce("landed", F.lit(0)).cast("long").alias("landed"), "first_event", "last_event")

@@ -114,3 +114,18 @@ def test_redelivered_records_in_a_later_batch_add_nothing(spark):
     distinct = msgs.filter(F.col("kafka_offset") < 150).select("kafka_partition", "kafka_offset").distinct().count()
     assert raw.count() + quarantined.count() == distinct
     assert raw.select("kafka_partition", "kafka_offset").distinct().count() == raw.count()
+
+
+
+def test_batch_report_accounts_for_every_record(spark, topic_files):
+    from roomwise.streaming.ingest import batch_report
+    from roomwise.operators.messages import reject_messages
+    msgs, files = topic_files
+    run = tempfile.mkdtemp(prefix="report-")
+    sinks = IngestSinks(f"{run}/landing", f"{run}/raw", f"{run}/quarantine", f"{run}/cp")
+    start_ingest(message_stream(spark, _source(spark, files), max_files_per_trigger=2), sinks).awaitTermination()
+    report = batch_report(spark, sinks).collect()
+    assert len(report) == 3
+    assert sum(r.accepted for r in report) == decode_messages(msgs).count()
+    assert sum(r.rejected for r in report) == reject_messages(msgs).count()
+    assert all(r.accepted == r.landed for r in report)
