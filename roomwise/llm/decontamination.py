@@ -21,10 +21,10 @@ PASSAGE = 32
 HOP = 8
 # An item is told by this share of its words, the rarest ones.
 TELLING = 0.35
-# A passage is compared word by word with an item from this cosine in the latent
-# space on, if it holds this part of the item's length there.
-CANDIDATE = 0.45
-PART = 0.25
+# A passage is compared word by word with an item if their cosine in the latent
+# space and the part of the item's length that the passage holds there reach one of
+# these pairs.  The first finds parts of long items, the second short items whole.
+CANDIDATES = ((0.45, 0.25), (0.3, 0.7))
 # Share of an item's words in order that is a leak by itself, and the share that is
 # one if the item's answer is there too.
 COPIED = 0.8
@@ -131,9 +131,13 @@ def passage_frequencies(words: DataFrame, size: int) -> tuple[np.ndarray, int]:
     return total[:size], int(total[size])
 
 
-def latent_basis(words: DataFrame, weight: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_basis(words: DataFrame, weight: np.ndarray, items: list[Item], passages: int,
+                 rank: int = RANK) -> np.ndarray:
     """The leading right singular vectors of the passages' TF-IDF matrix, by a randomised SVD.
 
+    The items are passages too.  All of them together weigh as much as those of the
+    documents, so that an item of words that documents hardly use keeps its place.
+
     With A the matrix of all passages and G random, every task adds up its part of
     A'(A G).  That product, a few columns per word, is summed by word across tasks.
     The singular vectors follow from it on the driver.
@@ -161,6 +165,9 @@ def latent_basis(words: DataFrame, weight: np.ndarray, rank: int = RANK) -> np.n
     summed = np.zeros(start.shape)
     for word, *sums in words.mapInArrow(multiply, "word long, sums array<double>").groupBy("word").agg(*columns).collect():
         summed[word] = sums
+    for item in items:
+        each = weight[item.words] * np.sqrt(passages / len(items))
+        np.add.at(summed, item.words, each[:, None] * (each @ start[item.words]))
     # A'A is approximated from its product with the start vectors.
     core = start.T @ summed
     values, vectors = np.linalg.eigh((core + core.T) / 2)
@@ -206,7 +213,7 @@ def _leaks_of(documents: DataFrame, texts: list[tuple[int, bytes]]) -> DataFrame
     weight = np.log((1 + passages) / (1 + frequency))
     telling = np.unique(np.concatenate([x.telling_words(frequency) for x in items]))
     weight = np.where(np.isin(np.arange(len(weight)), telling), weight, 0)
-    basis = latent_basis(words, weight)
+    basis = latent_basis(words, weight, items, passages)
     table = (basis * weight[:, None]).astype(np.float32)
     queries = np.stack([table[x.words].sum(axis=0) for x in items])
     lengths = np.maximum(np.linalg.norm(queries, axis=1), 1e-12)
@@ -227,7 +234,8 @@ def _leaks_of(documents: DataFrame, texts: list[tuple[int, bytes]]) -> DataFrame
         for first in range(0, len(passages), 1024):
             along = passages[first:first + 1024] @ queries.T
             cosine = along / norms[first:first + 1024]
-            at, which = np.nonzero((cosine >= CANDIDATE) & (along >= PART * lengths))
+            at, which = np.nonzero(reduce(np.logical_or, (
+                (cosine >= least) & (along >= part * lengths) for least, part in CANDIDATES)))
             for start, i, similarity in zip(((first + at) * HOP).tolist(), which.tolist(), cosine[at, which].tolist()):
                 if best.get(i, (0, 0))[1] == 1:
                     continue

@@ -31,9 +31,13 @@ SUFFIX_LANGUAGES = {"at": "de", "br": "pt", "cl": "es", "cn": "zh", "de": "de",
                     "us": "en"}
 
 
+# Digits and ASCII signs belong to no language.
+_SIGNS = bytes(c for c in range(33, 128) if not chr(c).isalpha())
+
+
 def triples(text: bytes) -> np.ndarray:
-    """A cell for every run of three bytes of the ASCII-lower-cased text."""
-    codes = np.frombuffer(text.lower(), np.uint8).astype(np.uint32)
+    """A cell for every run of three bytes of the ASCII-lower-cased text without digits and signs."""
+    codes = np.frombuffer(text.lower().translate(None, _SIGNS), np.uint8).astype(np.uint32)
     return (codes[:-2] * 7919 + codes[1:-1] * 263 + codes[2:]) & (CELLS - 1)
 
 
