@@ -15,6 +15,9 @@ SCALE = 256
 # Vectors of one shard, and queries that go through a shard together.
 SHARD = 4096
 QUERIES = 512
+# Vectors that give a first threshold, and the share of all bounds that terms may have to be optional.
+SEEDS = 512
+OPTIONAL = 0.04
 PACK = "ids binary, weights binary, width int"
 
 
@@ -60,8 +63,9 @@ def shard_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, wei
     A query's terms are its components.  A term's contribution lies between bounds
     given by the shard's smallest and largest weight.  The terms with the widest
     bounds are essential: without a gain from them no vector can reach the k-th
-    best score known so far.  Their postings are traversed for all vectors; the
-    other terms are probed only where a vector is still competitive.
+    best score known so far.  So are terms whose bounds would leave nearly every
+    vector competitive.  The postings of essential terms are traversed for all
+    vectors; the others are probed only where a vector is still competitive.
     """
     width = max(queries.shape[1], weights.shape[1])
     queries = np.pad(queries, ((0, 0), (0, width - queries.shape[1])))
@@ -70,14 +74,15 @@ def shard_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, wei
     floor, spread = np.minimum(low, high), np.abs(high - low)
 
     # A first threshold: the k-th best among a few vectors of the shard.
-    first = queries @ weights[:8 * k + 1].T
-    first[query_ids[:, None] == ids[None, :8 * k + 1]] = -np.inf
+    first = queries @ weights[:SEEDS].T
+    first[query_ids[:, None] == ids[None, :SEEDS]] = -np.inf
     known = np.partition(first, -k, axis=1)[:, -k] if first.shape[1] >= k else np.full(len(queries), -np.inf)
 
     order = np.argsort(spread, axis=1)
-    reach = floor.sum(axis=1, keepdims=True) + np.cumsum(np.take_along_axis(spread, order, 1), axis=1)
+    gain = np.cumsum(np.take_along_axis(spread, order, 1), axis=1)
     optional = np.zeros(queries.shape, bool)
-    np.put_along_axis(optional, order, reach < known[:, None], 1)
+    np.put_along_axis(optional, order, (floor.sum(axis=1, keepdims=True) + gain < known[:, None])
+                      & (gain <= OPTIONAL * gain[:, -1:]), 1)
 
     partial = np.where(optional, 0, queries) @ weights.T
     most = np.where(optional, np.maximum(low, high), 0).sum(axis=1)
