@@ -31,7 +31,17 @@ NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parsed(text: Column) -> Column:
-    return F.try_parse_json(text)
+    """The text as one JSON value; NULL when it is malformed or anything follows the value.
+
+    The parser stops after the first value.  So the text is parsed as the first
+    element of an array whose second one is the text's own digest: more values, or
+    a bracket that closes the array early, put something else in its place.
+    """
+    digest = F.md5(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    alone = F.transform(F.array(both), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == digest, F.try_variant_get(v, "$[0]", "variant")))
+    return F.element_at(alone, 1)
 
 
 def field(v: Column, name: str) -> Column:
@@ -79,13 +89,13 @@ def reading_value(v: Column) -> Column:
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
-    """Epoch seconds (a double) to a UTC TIMESTAMP_NTZ: ``seconds * 1e6`` rounded to the microsecond, ties to even.
+    """Epoch seconds (a double) to a UTC TIMESTAMP_NTZ: the exact value rounded to the microsecond, ties to even.
 
-    The product is a double; about a quarter of the fractional epochs sent
-    by sensors land exactly on half a microsecond there, which ``rint``
-    rounds to the even neighbour.
+    ``seconds * 1e6`` would round twice.  The fraction of a present-day epoch has few
+    enough bits to be scaled without loss, so only ``rint`` rounds.
     """
-    micros = F.rint(seconds * F.lit(1_000_000.0)).cast("long")
+    whole = F.floor(seconds)
+    micros = whole * F.lit(1_000_000) + F.rint((seconds - whole) * F.lit(1_000_000.0)).cast("long")
     return F.timestamp_add("MICROSECOND", micros, epoch_ntz())
 
 

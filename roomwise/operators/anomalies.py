@@ -18,10 +18,15 @@ MAX_BROADCAST_TYPES = 100_000
 
 
 def type_stats(staged: DataFrame) -> DataFrame:
-    """Mean, sample standard deviation and count of non-null values per exact type."""
+    """Mean, sample standard deviation and count of non-null values per exact type.
+
+    Where all values are equal, that value is the mean and the deviation is 0; summing
+    them would leave a rounding error that makes every row an anomaly.
+    """
+    equal = F.min("value") == F.max("value")
     return staged.groupBy("sensor_type").agg(
-        F.avg("value").alias("avg_value"),
-        F.stddev_samp("value").alias("stddev_value"),
+        F.when(equal, F.min("value")).otherwise(F.avg("value")).alias("avg_value"),
+        F.when(equal & (F.count("value") > 1), 0.0).otherwise(F.stddev_samp("value")).alias("stddev_value"),
         F.count("value").alias("n_values"))
 
 
@@ -66,7 +71,9 @@ SELECT {cols},
             ELSE 'Normal' END AS value_anomaly,
        t.mu + {val_sigmas} * t.sigma AS val
 FROM {staging_table} s
-JOIN (SELECT sensor_type, avg(value) AS mu, stddev_samp(value) AS sigma
+JOIN (SELECT sensor_type,
+             CASE WHEN min(value) = max(value) THEN min(value) ELSE avg(value) END AS mu,
+             CASE WHEN min(value) = max(value) AND count(value) > 1 THEN 0D ELSE stddev_samp(value) END AS sigma
       FROM {staging_table} GROUP BY sensor_type) t
   ON s.sensor_type = t.sensor_type
 WHERE CASE WHEN s.value > t.mu + {sigmas} * t.sigma THEN 'High'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomwise.functions.columns import EARTH_RADIUS_KM, haversine_km, km_to_lat_degrees
+from roomwise.functions.messages import parsed
 from roomwise.operators.joins import bounded_broadcast
 from roomwise.operators.staging import CELL_KEYS, with_cell
 
@@ -55,6 +56,10 @@ def nearest_centroid(points: DataFrame, centroids: DataFrame, max_km: float = 1.
     reach_lat = F.lit(size)
     cos_edge = F.cos(F.radians(F.least(F.abs(F.col("_clat")) + reach_lat, F.lit(89.999))))
     reach_lon = F.least(reach_lat / cos_edge, F.lit(180.0))
+    # A circle that crosses the 180th meridian also counts from the other side.
+    turns = F.filter(F.array(F.lit(0.0), F.lit(-360.0), F.lit(360.0)),
+                     lambda t: (t == 0) | (F.abs(F.col("_clon") + t) <= F.lit(180.0) + reach_lon))
+    c = c.withColumn("_turn", F.explode(turns)).withColumn("_clon", F.col("_clon") + F.col("_turn")).drop("_turn")
     c = (c.withColumn("_blat", F.explode(F.sequence(_bucket(F.col("_clat") - reach_lat, size),
                                                     _bucket(F.col("_clat") + reach_lat, size))))
           .withColumn("_blon", F.explode(F.sequence(_bucket(F.col("_clon") - reach_lon, size),
@@ -95,13 +100,13 @@ def extract_postal_codes(responses: DataFrame) -> DataFrame:
     keys or NaN fail) and whose first address has a non-empty string
     ``postalCode``, taken exactly as given.
     """
-    body = F.try_parse_json("body")
+    body = parsed(F.col("body"))
     code = F.try_variant_get(body, "$.addresses[0].postalCode", "variant")
-    parsed = responses.filter(F.col("status") == F.lit(200)).select(
+    answers = responses.filter(F.col("status") == F.lit(200)).select(
         "request_id", "latitude", "longitude", "fetched_at", code.alias("_code"),
         F.schema_of_variant(body).alias("_body_type"))
     text = F.variant_get(F.col("_code"), "$", "string")
-    return (parsed.filter(F.col("_body_type").startswith("OBJECT")
+    return (answers.filter(F.col("_body_type").startswith("OBJECT")
                           & (F.schema_of_variant("_code") == F.lit("STRING")) & (text != F.lit("")))
             .select("request_id", "latitude", "longitude", text.alias("postal_code"), "fetched_at"))
 

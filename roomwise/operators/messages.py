@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from roomwise.functions.columns import epoch_micros, utc_day
 from roomwise.functions.messages import decoded_fields, parsed, reject_reason
-from roomwise.operators.partitioning import spread_for_cpu
 from roomwise.schemas import MESSAGE_FIELDS
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
@@ -26,9 +25,8 @@ def distinct_records(messages: DataFrame) -> DataFrame:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded fields and ``reason`` (NULL when accepted)."""
-    v = parsed(F.col("msg_value"))
-    if not messages.isStreaming:
-        messages = spread_for_cpu(messages)
+    # Through explode each message is parsed once; a plain column would be parsed again for every use.
+    v = F.explode(F.array(parsed(F.col("msg_value"))))
     return (messages.select(*RECORD_KEY, "msg_value", "published_at", v.alias("_v"))
             .select(*RECORD_KEY, "msg_value", "published_at",
                     reject_reason(F.col("msg_value"), F.col("_v")).alias("reason"),

@@ -2,23 +2,27 @@
 
 A vector table has ``id STRING, values ARRAY<DOUBLE>, metadata MAP<STRING,STRING>``
 with one row per id.  Search is an exact distributed scan: the search
-vectors (a size-checked, small set) travel to every task, each task keeps
+vectors (in slices of bounded size) travel to every task, each task keeps
 only its ``k`` best matches per search, and a final ranking over those few
 candidates picks the answer.  No query x vector cross join is materialised.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomwise.functions.messages import is_number, is_object, kind
+from roomwise.functions.messages import is_number, is_object, kind, parsed
 
 VECTOR_DIMENSION = 3
-MAX_SEARCHES = 100_000
+# Searches scored together in a task; more of them are answered slice by slice.
+SLICE_SEARCHES = 1_000
 
 LINE_KEY = ["source_file", "line_no"]
 
@@ -32,8 +36,8 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
     null or non-number), ``bad_metadata`` (METADATA present but not an
     object), ``wrong_dimension`` (not exactly three values).
     """
-    v = F.try_parse_json(F.regexp_replace("line", r"^\s+|\s+$", ""))
-    parsed = lines.select(*LINE_KEY, v.alias("_v"))
+    v = F.explode(F.array(parsed(F.regexp_replace("line", r"^\s+|\s+$", ""))))
+    records = lines.select(*LINE_KEY, v.alias("_v"))
     vid = F.try_variant_get("_v", "$.ID", "variant")
     vals = F.try_variant_get("_v", "$.STREAM_VALUES", "variant")
     items = F.try_variant_get("_v", "$.STREAM_VALUES", "array<variant>")
@@ -46,7 +50,7 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
               .when(meta.isNotNull() & ~is_object(meta), F.lit("bad_metadata"))
               .when(F.size(items) != F.lit(VECTOR_DIMENSION), F.lit("wrong_dimension")))
     empty = F.create_map().cast("map<string,string>")
-    return parsed.select(
+    return records.select(
         *LINE_KEY, reason.alias("reason"),
         F.try_variant_get("_v", "$.ID", "string").alias("id"),
         F.try_variant_get("_v", "$.STREAM_VALUES", "array<double>").alias("values"),
@@ -88,14 +92,15 @@ def with_norm(vectors: DataFrame, column: str = "values") -> DataFrame:
     return vectors.withColumn("_norm", F.sqrt(F.aggregate(column, F.lit(0.0), lambda acc, x: acc + x * x)))
 
 
-def _search_matrix(searches: DataFrame, max_searches: int) -> tuple[np.ndarray, np.ndarray]:
-    """The search vectors as a matrix, refusing more than ``max_searches`` rows."""
-    rows = searches.select("request_id", "vector").limit(max_searches + 1).collect()
-    if len(rows) > max_searches:
-        raise ValueError(f"more than {max_searches} search vectors; search them in slices")
-    ids = np.array([r.request_id for r in rows], dtype=np.int64)
-    mat = np.array([list(r.vector) for r in rows], dtype=np.float64).reshape(len(rows), -1)
-    return ids, mat
+def _search_slices(searches: DataFrame, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All search vectors as (ids, matrix) slices of about ``size`` rows, so that a score matrix fits in a task."""
+    slices = max(1, -(-searches.count() // size))
+    for i in range(slices):
+        rows = (searches.filter(F.pmod(F.xxhash64("request_id"), F.lit(slices)) == F.lit(i))
+                .select("request_id", "vector").collect())
+        if rows:
+            yield (np.array([r.request_id for r in rows], dtype=np.int64),
+                   np.array([list(r.vector) for r in rows], dtype=np.float64).reshape(len(rows), -1))
 
 
 CANDIDATE_SCHEMA = T.StructType([
@@ -114,17 +119,11 @@ def _partition_top_k(request_ids: np.ndarray, queries: np.ndarray, k: int, lists
     qnorm = np.sqrt((queries * queries).sum(axis=1))
 
     def scores_of(vals: np.ndarray) -> np.ndarray:
-        """Dot products with every query, shape (rows, queries).
-
-        Few dimensions are summed left to right, the order SQL engines use;
-        wide embeddings go through one matrix product.
-        """
-        if vals.shape[1] <= 8:
-            dots = np.zeros((vals.shape[0], queries.shape[0]))
-            for c in range(vals.shape[1]):
-                dots = dots + vals[:, c:c + 1] * queries[None, :, c]
-            return dots
-        return vals @ queries.T
+        """Dot products with every query, shape (rows, queries), summed left to right as SQL engines do."""
+        dots = np.zeros((vals.shape[0], queries.shape[0]))
+        for c in range(vals.shape[1]):
+            dots += vals[:, c:c + 1] * queries[None, :, c]
+        return dots
 
     def run(batches):
         best = [pd.DataFrame(columns=["id", "score", "meta_json"]) for _ in range(len(request_ids))]
@@ -166,23 +165,25 @@ def usable_searches(searches: DataFrame, dimension: int) -> DataFrame:
 
 
 def cosine_top_k(vectors: DataFrame, searches: DataFrame, k: int = 5, dimension: int = VECTOR_DIMENSION,
-                 max_searches: int = MAX_SEARCHES) -> DataFrame:
+                 slice_searches: int = SLICE_SEARCHES) -> DataFrame:
     """For each search (``request_id``, ``vector``), the ``k`` most cosine-similar table vectors.
 
     Ties go to the smaller id; table vectors of zero norm are left out.
     """
-    request_ids, queries = _search_matrix(usable_searches(searches, dimension), max_searches)
     table = (vectors.filter(F.size("values") == F.lit(dimension))
              .select("id", "values", F.to_json("metadata").alias("meta_json")))
-    if len(request_ids) == 0:
-        return _rank(table.sparkSession.createDataFrame([], CANDIDATE_SCHEMA), k)
-    candidates = table.mapInPandas(_partition_top_k(request_ids, queries, k, None), CANDIDATE_SCHEMA)
-    return _rank(candidates, k)
+    found = [table.mapInPandas(_partition_top_k(ids, queries, k, None), CANDIDATE_SCHEMA)
+             for ids, queries in _search_slices(usable_searches(searches, dimension), slice_searches)]
+    return _rank(_union(table, found), k)
+
+
+def _union(table: DataFrame, found: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, found, table.sparkSession.createDataFrame([], CANDIDATE_SCHEMA))
 
 
 def approx_cosine_top_k(vectors: DataFrame, searches: DataFrame, k: int = 5, n_lists: int = 32,
                         n_probe: int = 6, dimension: int = VECTOR_DIMENSION, seed: int = 7,
-                        max_searches: int = MAX_SEARCHES, max_iter: int = 8) -> DataFrame:
+                        slice_searches: int = SLICE_SEARCHES, max_iter: int = 8) -> DataFrame:
     """Approximate top ``k`` by cosine with an inverted-file index over unit vectors.
 
     K-means splits the unit vectors into ``n_lists`` lists; each search
@@ -192,7 +193,6 @@ def approx_cosine_top_k(vectors: DataFrame, searches: DataFrame, k: int = 5, n_l
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    request_ids, queries = _search_matrix(usable_searches(searches, dimension), max_searches)
     table = (with_norm(vectors).filter((F.size("values") == F.lit(dimension)) & (F.col("_norm") > 0))
              .select("id", "values", "_norm", F.to_json("metadata").alias("meta_json")))
     unit = table.withColumn("features", array_to_vector(F.transform("values", lambda x: x / F.col("_norm"))))
@@ -200,10 +200,10 @@ def approx_cosine_top_k(vectors: DataFrame, searches: DataFrame, k: int = 5, n_l
                    predictionCol="_list").fit(unit)
     centers = np.array([c for c in model.clusterCenters()])
     indexed = model.transform(unit).drop("features")
-    if len(request_ids) == 0:
-        return _rank(table.sparkSession.createDataFrame([], CANDIDATE_SCHEMA), k)
-    unit_q = queries / np.sqrt((queries * queries).sum(axis=1))[:, None]
-    nearest = np.argsort(-(unit_q @ centers.T), axis=1)[:, :n_probe]
-    lists = [set(int(c) for c in row) for row in nearest]
-    candidates = indexed.mapInPandas(_partition_top_k(request_ids, queries, k, lists), CANDIDATE_SCHEMA)
-    return _rank(candidates, k).drop("metadata")
+    found = []
+    for ids, queries in _search_slices(usable_searches(searches, dimension), slice_searches):
+        unit_q = queries / np.sqrt((queries * queries).sum(axis=1))[:, None]
+        nearest = np.argsort(-(unit_q @ centers.T), axis=1)[:, :n_probe]
+        lists = [set(int(c) for c in row) for row in nearest]
+        found.append(indexed.mapInPandas(_partition_top_k(ids, queries, k, lists), CANDIDATE_SCHEMA))
+    return _rank(_union(table, found), k).drop("metadata")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -145,8 +147,7 @@ def postal_enrichment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_until_done(spark: SparkSession, readings: DataFrame, mapping_path: str, centroids: DataFrame,
-                      out_dir: str, batch_size: int | None = None, max_km: float = MAX_KM,
-                      max_rounds: int = 1000) -> DataFrame:
+                      out_dir: str, batch_size: int | None = None, max_km: float = MAX_KM) -> DataFrame:
     """Repeat rounds until no untried uncoded location is left, then backfill the readings once.
 
     A reading stays uncoded exactly while its grid cell has no mapping row,
@@ -162,8 +163,8 @@ def enrich_until_done(spark: SparkSession, readings: DataFrame, mapping_path: st
     """
     points_path, tried_path = f"{out_dir}/uncoded_points", f"{out_dir}/tried_points"
     with_cell(uncoded_points(readings)).write.parquet(points_path)
-    produced = []
-    for k in range(1, max_rounds + 1):
+    resolved_path = f"{out_dir}/resolved_points"
+    for k in count(1):
         mapped = with_cell(spark.read.parquet(mapping_path)).select(*CELL_KEYS).distinct()
         pending = spark.read.parquet(points_path).join(mapped, CELL_KEYS, "left_anti")
         if k > 1:
@@ -177,20 +178,17 @@ def enrich_until_done(spark: SparkSession, readings: DataFrame, mapping_path: st
         if pending.isEmpty():
             break
         pending.write.mode("append").parquet(tried_path)
-        nearest_centroid(pending, centroids, max_km).select("latitude", "longitude", "postal_code") \
-            .write.parquet(f"{round_dir}/resolved")
-        resolved = spark.read.parquet(f"{round_dir}/resolved")
+        (nearest_centroid(pending, centroids, max_km)
+         .select(F.lit(k).alias("round"), "latitude", "longitude", "postal_code")
+         .write.mode("append").parquet(resolved_path))
+        resolved = spark.read.schema(ROUND_SCHEMA).parquet(resolved_path).filter(F.col("round") == F.lit(k))
         if not resolved.isEmpty():
-            resolved.write.mode("append").parquet(mapping_path)
-        produced.append(resolved.select(F.lit(k).alias("round"), "latitude", "longitude", "postal_code"))
+            resolved.drop("round").write.mode("append").parquet(mapping_path)
     backfill_postal_codes(readings, spark.read.parquet(mapping_path)).write.parquet(
         f"{out_dir}/readings_backfilled")
-    if not produced:
+    if k == 1:
         return spark.createDataFrame([], ROUND_SCHEMA)
-    result = produced[0]
-    for df in produced[1:]:
-        result = result.unionByName(df)
-    return result
+    return spark.read.schema(ROUND_SCHEMA).parquet(resolved_path)
 
 
 def postal_enrichment_until_done(spark: SparkSession, tables_dir: str) -> DataFrame:

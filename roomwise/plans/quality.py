@@ -101,8 +101,10 @@ def run_quality_checks(spark: SparkSession, staged_rows: DataFrame, alerts: Data
     failures = {}
     for model, (rows, tests) in suites.items():
         path = f"{out_dir}/{model}"
-        tag_violations(rows, tests).write.partitionBy("test_name").parquet(path)
-        counts = spark.read.parquet(path).groupBy("test_name").count().collect()
+        violations = tag_violations(rows, tests)
+        violations.write.partitionBy("test_name").parquet(path)
+        # Clean tables leave no file to take a schema from.
+        counts = spark.read.schema(violations.schema).parquet(path).groupBy("test_name").count().collect()
         failures.update({r.test_name: r["count"] for r in counts})
     report = [(name, model, failures.get(name, 0), failures.get(name, 0) == 0)
               for model, (_, tests) in suites.items() for name, _ in tests]

@@ -116,8 +116,6 @@ def load_vector_lines(spark: SparkSession, parsed: DataFrame, table_path: str, e
     """
     parsed = parsed.persist()
     try:
-        if rejects_path:
-            line_rejects(parsed).write.parquet(rejects_path)
         if valid_records(parsed).isEmpty():
             raise ValueError("no valid vector record in the input; nothing was written")
         current = None
@@ -126,6 +124,8 @@ def load_vector_lines(spark: SparkSession, parsed: DataFrame, table_path: str, e
             wrong = current.filter(F.size("values") != F.lit(dimension)).limit(1).count()
             if wrong:
                 raise ValueError(f"the vector table holds vectors of another dimension than {dimension}")
+        if rejects_path:
+            line_rejects(parsed).write.parquet(rejects_path)
         upsert(current, jsonl_vector_table(parsed)).write.parquet(table_path)
     finally:
         parsed.unpersist()

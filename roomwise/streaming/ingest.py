@@ -18,20 +18,37 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roomwise.operators.alerts import raise_alerts
 from roomwise.operators.messages import RECORD_KEY, accepted, classify_messages, rejected
 from roomwise.plans.messages import land_batch
-from roomwise.schemas import MESSAGE_FIELDS
+from roomwise.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA, RAW_SCHEMA
 
 OFFSET_BUCKET = 1_000_000
-# Most (partition, offset bucket) pairs one batch may touch for the ledger to be pruned by a literal filter.
-MAX_TOUCHED_BUCKETS = 10_000
 
-RAW_TABLE_COLUMNS = RECORD_KEY + MESSAGE_FIELDS + ["postal_code"]
+_FIELDS = {f.name: f for f in [*MESSAGE_SCHEMA.fields, *RAW_SCHEMA.fields]}
+BATCH_ID = T.StructField("batch_id", T.LongType())
+ALERT_SINK_SCHEMA = T.StructType([_FIELDS[c] for c in RECORD_KEY + MESSAGE_FIELDS] + [BATCH_ID])
+RAW_TABLE_SCHEMA = T.StructType([_FIELDS[c] for c in [*RECORD_KEY, *MESSAGE_FIELDS, "postal_code"]] + [BATCH_ID])
+QUARANTINE_SCHEMA = T.StructType([_FIELDS[c] for c in [*RECORD_KEY, "msg_value"]]
+                                 + [T.StructField("reason", T.StringType()), BATCH_ID])
+LANDING_SCHEMA = T.StructType(ALERT_SINK_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
+LEDGER_SCHEMA = T.StructType([_FIELDS[c] for c in RECORD_KEY] + [T.StructField("offset_bucket", T.LongType()), BATCH_ID])
+
+
+def read_sink(spark: SparkSession, path: str, schema: T.StructType, base: str | None = None) -> DataFrame:
+    """A sink's rows; none when no batch has written a row yet.  Any other failure to read is raised."""
+    reader = spark.read.schema(schema)
+    try:
+        return (reader.option("basePath", base) if base else reader).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _with_bucket(df: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
@@ -41,32 +58,20 @@ def _with_bucket(df: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
 def unseen_records(batch: DataFrame, batch_id: int, ledger_path: str) -> DataFrame:
     """The batch's distinct records that no earlier batch has recorded in the ledger.
 
-    Only the ledger folders of the (Kafka partition, offset bucket) pairs the
-    batch touches are listed and read: a brace glob names them, and a literal
-    filter keeps the exact pairs.  Keys recorded by an earlier attempt of this
+    Only the ledger folders of the Kafka partitions and offset buckets the
+    batch touches are listed and read: a brace glob names them.  A bucket holds
+    ``OFFSET_BUCKET`` records, so their names stay few.  Keys recorded by an earlier attempt of this
     same batch do not count, so a replayed batch reproduces its output exactly.
     """
     spark = batch.sparkSession
     batch = batch.dropDuplicates(RECORD_KEY)
-    touched = _with_bucket(batch.select(*RECORD_KEY)).select("kafka_partition", "offset_bucket").distinct()
-    pairs = touched.limit(MAX_TOUCHED_BUCKETS + 1).collect()
-    try:
-        if len(pairs) <= MAX_TOUCHED_BUCKETS:
-            if not pairs:
-                return batch
-            partitions = ",".join(sorted({str(p) for p, _ in pairs}))
-            buckets = ",".join(sorted({str(b) for _, b in pairs}))
-            folders = f"{ledger_path}/kafka_partition={{{partitions}}}/offset_bucket={{{buckets}}}"
-            ledger = spark.read.option("basePath", ledger_path).parquet(folders)
-            keep = F.lit(False)
-            for p, b in pairs:
-                keep = keep | ((F.col("kafka_partition") == F.lit(p)) & (F.col("offset_bucket") == F.lit(b)))
-            seen = ledger.filter(keep)
-        else:
-            seen = spark.read.parquet(ledger_path).join(touched, ["kafka_partition", "offset_bucket"], "left_semi")
-    except AnalysisException:
-        # No ledger folder for these keys yet: nothing was recorded before.
+    touched = _with_bucket(batch.select(*RECORD_KEY)).select("kafka_partition", "offset_bucket").distinct().collect()
+    if not touched:
         return batch
+    partitions = ",".join(sorted({str(p) for p, _ in touched}))
+    buckets = ",".join(sorted({str(b) for _, b in touched}))
+    seen = read_sink(spark, f"{ledger_path}/kafka_partition={{{partitions}}}/offset_bucket={{{buckets}}}",
+                     LEDGER_SCHEMA, ledger_path)
     seen = seen.filter(F.col("batch_id") != F.lit(batch_id)).select(*RECORD_KEY)
     return batch.join(seen, RECORD_KEY, "left_anti")
 
@@ -128,7 +133,7 @@ def start_ingest(stream: DataFrame, sinks: IngestSinks, available_now: bool = Tr
 
 
 def read_raw_table(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*RAW_TABLE_COLUMNS)
+    return read_sink(spark, path, RAW_TABLE_SCHEMA).drop("batch_id")
 
 
 def alert_batch(batch: DataFrame, batch_id: int, sink_path: str, ledger_path: str) -> None:
@@ -155,7 +160,7 @@ def start_alert_stream(stream: DataFrame, sink_path: str, checkpoint: str,
 
 
 def read_alert_sink(spark, sink_path: str) -> DataFrame:
-    return spark.read.parquet(sink_path).select(*RECORD_KEY, *MESSAGE_FIELDS)
+    return read_sink(spark, sink_path, ALERT_SINK_SCHEMA).drop("batch_id")
 
 
 VECTOR_METADATA_KEYS = {
@@ -224,22 +229,12 @@ def batch_report(spark, sinks: IngestSinks) -> DataFrame:
     one aggregate per sink and follows replays (a replayed batch replaced its
     own partitions).
     """
-    raw = (spark.read.parquet(sinks.raw_table).groupBy("batch_id")
+    raw = (read_sink(spark, sinks.raw_table, RAW_TABLE_SCHEMA).groupBy("batch_id")
            .agg(F.count(F.lit(1)).alias("accepted"), F.min("timestamp").alias("first_event"),
                 F.max("timestamp").alias("last_event")))
-    landed = spark.read.parquet(sinks.landing).groupBy("batch_id").agg(F.count(F.lit(1)).alias("landed"))
-    keys = raw.select("batch_id").unionByName(landed.select("batch_id"))
-    try:
-        quarantined = spark.read.parquet(sinks.quarantine).groupBy("batch_id").agg(
-            F.count(F.lit(1)).alias("rejected"))
-        keys = keys.unionByName(quarantined.select("batch_id"))
-    except AnalysisException:
-        quarantined = None
-    report = keys.distinct().join(raw, "batch_id", "left").join(landed, "batch_id", "left")
-    rejected_count = F.lit(0).cast("long")
-    if quarantined is not None:
-        report = report.join(quarantined, "batch_id", "left")
-        rejected_count = F.coalesce(F.col("rejected"), F.lit(0)).cast("long")
-    return report.select("batch_id", F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-                         rejected_count.alias("rejected"),
-                         F.coalesce("landed", F.lit(0)).cast("long").alias("landed"), "first_event", "last_event")
+    landed = read_sink(spark, sinks.landing, LANDING_SCHEMA).groupBy("batch_id").agg(F.count(F.lit(1)).alias("landed"))
+    quarantined = read_sink(spark, sinks.quarantine, QUARANTINE_SCHEMA).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("rejected"))
+    report = raw.join(landed, "batch_id", "full").join(quarantined, "batch_id", "full")
+    return report.select("batch_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                       for c in ("accepted", "rejected", "landed")), "first_event", "last_event")

@@ -66,7 +66,7 @@ def brute_force(rows):
         elif isinstance(ts, bool) or not isinstance(ts, (int, decimal.Decimal)):
             rejected[key] = (p, o, text, "missing_timestamp")
         else:
-            micros = round(float(ts) * 1e6)
+            micros = int((decimal.Decimal(float(ts)) * 10 ** 6).to_integral_value(decimal.ROUND_HALF_EVEN))
             out = {}
             for f in STRINGS:
                 if f not in d:
@@ -120,16 +120,21 @@ def test_boundary_values(spark):
         '{"sensor_id": "s", "sensor_type": "t", "timestamp": null}', '{"a": 1, "a": 2}',
         '{"sensor_id": "s", "sensor_type": "t", "timestamp": NaN}',
         '{"sensor_id": "s", "sensor_type": "t", "timestamp": 1772323618.6309575}',
-        '{"sensor_id": "s", "sensor_type": "t", "timestamp": 1772323618.6309585}',
+        '{"sensor_id": "s", "sensor_type": "t", "timestamp": 1772419767.9903545}',
     ])
     assert [r.value for r in rows[:6]] == [1.0, 0.0, 3.0, None, 7.5, None]
     assert rows[3].city == "Unknown" and rows[3].firmware_version == "v1.0" and rows[6].city is None
     assert [r.reason for r in rows[7:14]] == ["malformed", "malformed", "not_object", "missing_sensor_id",
                                              "missing_timestamp", "malformed", "malformed"]
-    # The double product lands on half a microsecond here; it rounds to the even neighbour.
-    assert 1772323618.6309575 * 1e6 % 1 == 0.5 and 1772323618.6309585 * 1e6 % 1 == 0.5
+    # The exact value of the double decides; a product of doubles would round before.
     assert rows[14].timestamp == EPOCH + dt.timedelta(microseconds=1772323618630958)
-    assert rows[15].timestamp == EPOCH + dt.timedelta(microseconds=1772323618630958)
+    assert rows[15].timestamp == EPOCH + dt.timedelta(microseconds=1772419767990355)
+
+
+def test_nothing_may_follow_the_message(spark):
+    whole = '{"sensor_id": "s", "sensor_type": "t", "timestamp": 1}'
+    rows = _one(spark, [whole, f" {whole}\n", f"{whole} xyz", whole * 2, f"{whole},{whole}", f"{whole}]", f"{whole},1]"])
+    assert [r.reason for r in rows] == [None, None] + ["malformed"] * 5
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
