@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomwise.functions.columns import hour_start, is_unknown_place
-from roomwise.operators.joins import bounded_broadcast, is_bounded
+from roomwise.operators.joins import bounded_broadcast
 
 MAX_BROADCAST_BOXES = 100_000
 MAX_BROADCAST_WEATHER_ROWS = 1_000_000
@@ -18,27 +18,29 @@ def _inside(lat: Column, lon: Column, box) -> Column:
             & (box["lon_min"] <= lon) & (lon <= box["lon_max"]))
 
 
+def _in_cells(boxes: DataFrame) -> DataFrame:
+    """Each box once for every whole-degree cell it touches."""
+    span = lambda low, high: F.explode(F.sequence(F.floor(low).cast("long"), F.floor(high).cast("long")))
+    return boxes.withColumn("cell_lat", span("lat_min", "lat_max")).withColumn("cell_lon", span("lon_min", "lon_max"))
+
+
 def boxes_with_precedence(boxes: DataFrame) -> DataFrame:
     """Each box with the bounds of the overlapping boxes that win over it (smaller area_id).
 
     A point takes the first box containing it in area_id order; carrying the
     overlapping winners with each box lets one join decide that without
-    grouping the readings afterwards.
+    grouping the readings afterwards.  Boxes that overlap share a cell, so they
+    meet in an equi-join.
     """
     b = boxes.select("area_id", "city", "state", "lat_min", "lat_max", "lon_min", "lon_max")
-    w = b.select(*[F.col(c).alias(f"w_{c}") for c in ("area_id", "lat_min", "lat_max", "lon_min", "lon_max")])
+    w = _in_cells(b).select("cell_lat", "cell_lon", F.col("area_id").alias("w_area_id"),
+                            F.struct("lat_min", "lat_max", "lon_min", "lon_max").alias("w"))
     overlaps = ((F.col("w_area_id") < F.col("area_id"))
-                & (F.col("w_lat_min") <= F.col("lat_max")) & (F.col("w_lat_max") >= F.col("lat_min"))
-                & (F.col("w_lon_min") <= F.col("lon_max")) & (F.col("w_lon_max") >= F.col("lon_min")))
-    if is_bounded(boxes, MAX_BROADCAST_BOXES):
-        w = F.broadcast(w)
-    winners = (b.join(w, overlaps, "left")
-               .groupBy("area_id", "city", "state", "lat_min", "lat_max", "lon_min", "lon_max")
-               .agg(F.filter(F.collect_list(F.struct(
-                   F.col("w_lat_min").alias("lat_min"), F.col("w_lat_max").alias("lat_max"),
-                   F.col("w_lon_min").alias("lon_min"), F.col("w_lon_max").alias("lon_max"))),
-                   lambda x: x["lat_min"].isNotNull()).alias("winners")))
-    return winners
+                & (F.col("w.lat_min") <= F.col("lat_max")) & (F.col("w.lat_max") >= F.col("lat_min"))
+                & (F.col("w.lon_min") <= F.col("lon_max")) & (F.col("w.lon_max") >= F.col("lon_min")))
+    winners = (_in_cells(b).join(w, ["cell_lat", "cell_lon"]).filter(overlaps)
+               .groupBy("area_id").agg(F.collect_set("w").alias("winners")))
+    return b.join(winners, "area_id", "left").withColumn("winners", F.coalesce("winners", F.array()))
 
 
 def fill_city_state(readings: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -46,19 +48,24 @@ def fill_city_state(readings: DataFrame, boxes: DataFrame) -> DataFrame:
 
     A city is unknown when NULL or 'unknown' after trimming, ignoring case.
     Rows that name a city, lie in no box or lack coordinates are unchanged.
-    The boxes are a small, size-checked broadcast; the readings are never
-    shuffled.
+    Readings and boxes meet in an equi-join on whole-degree cells.  A small,
+    size-checked set of boxes is broadcast, so that the readings are not shuffled.
     """
-    b = boxes_with_precedence(boxes).select(
+    b = _in_cells(boxes_with_precedence(boxes)).select(
         F.col("city").alias("_box_city"), F.col("state").alias("_box_state"),
-        "lat_min", "lat_max", "lon_min", "lon_max", "winners")
+        "lat_min", "lat_max", "lon_min", "lon_max", "winners",
+        F.col("cell_lat").alias("_cell_lat"), F.col("cell_lon").alias("_cell_lon"))
     b = bounded_broadcast(b, MAX_BROADCAST_BOXES)
     lat, lon = F.col("latitude"), F.col("longitude")
-    # Decided once per reading, not once per reading and box.
-    marked = readings.withColumn("_fill", is_unknown_place("city") & lat.isNotNull() & lon.isNotNull())
+    fill = is_unknown_place("city") & lat.isNotNull() & lon.isNotNull()
+    # Readings that need no box get keys of their own beyond all cells, which spreads them in a shuffle.
+    marked = (readings.withColumn("_lat", F.when(fill, F.floor(lat)).otherwise(
+        1000 + F.pmod(F.xxhash64("sensor_id", "timestamp"), F.lit(1_000_000))).cast("long"))
+        .withColumn("_lon", F.when(fill, F.floor(lon)).cast("long")))
+    marked = marked.withColumn("_lon", F.coalesce("_lon", F.lit(0)))
     bounds = {c: F.col(f"_b.{c}") for c in ("lat_min", "lat_max", "lon_min", "lon_max")}
-    cond = (F.col("_fill") & _inside(lat, lon, bounds)
-            & ~F.exists(F.col("_b.winners"), lambda w: _inside(lat, lon, w)))
+    cond = ((F.col("_lat") == F.col("_b._cell_lat")) & (F.col("_lon") == F.col("_b._cell_lon"))
+            & _inside(lat, lon, bounds) & ~F.exists(F.col("_b.winners"), lambda w: _inside(lat, lon, w)))
     joined = marked.join(b.alias("_b"), cond, "left")
     filled = F.col("_box_city").isNotNull()
     return joined.select(*[

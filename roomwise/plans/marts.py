@@ -75,6 +75,8 @@ def anomaly_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store staging, publish the anomaly view over it and return the view's rows."""
     warehouse = Warehouse(spark, fresh_folder(spark, "warehouse"))
     warehouse.replace("staging", "stg_sensor_readings", staged(spark, tables_dir))
+    # With the number of types on record, the view's statistics are small enough to broadcast.
+    warehouse.analyze("staging", "stg_sensor_readings", ["sensor_type"])
     return publish_anomaly_view(warehouse)
 
 

@@ -16,9 +16,10 @@ def land_batch(decoded: DataFrame, landing_path: str, batch_id: int) -> None:
 
     Only the partitions of this batch are overwritten (dynamic partition
     overwrite), so writing the same batch again replaces its own files and
-    leaves every other batch alone.
+    leaves every other batch alone.  Rows are gathered by date first, so a date
+    gets few files; a date with very many rows is split again.
     """
-    (with_event_date(decoded).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (with_event_date(decoded).withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "batch_id").parquet(landing_path))
 

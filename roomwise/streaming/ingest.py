@@ -79,6 +79,7 @@ def unseen_records(batch: DataFrame, batch_id: int, ledger_path: str) -> DataFra
 def record_keys(records: DataFrame, batch_id: int, ledger_path: str) -> None:
     """Add the batch's record keys to the ledger (replacing an earlier attempt of the batch)."""
     (_with_bucket(records.select(*RECORD_KEY)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .hint("rebalance", "kafka_partition", "offset_bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("kafka_partition", "offset_bucket", "batch_id").parquet(ledger_path))
 

@@ -9,7 +9,8 @@ from roomwise.operators.anomalies import anomaly_view_sql, classify
 from roomwise.operators.geo import nearest_centroid
 from roomwise.operators.vectors import cosine_top_k
 from roomwise.plans.quality import run_quality_checks
-from roomwise.schemas import MESSAGE_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA
+from roomwise.schemas import MESSAGE_SCHEMA, RAW_SCHEMA, STAGING_SCHEMA, WIDE_FILE_SCHEMA
+from roomwise.streaming.files import archive_ingested, read_raw_zone, start_wide_ingest, wide_file_stream
 from roomwise.streaming.ingest import (IngestSinks, batch_report, read_alert_sink, read_raw_table, start_alert_stream,
                                        start_ingest)
 from roomwise.streaming.sources import message_stream
@@ -61,3 +62,19 @@ def test_streams_without_a_result_return_no_rows(spark, tmp_path):
     start_ingest(message_stream(spark, topic), sinks).awaitTermination()
     assert read_raw_table(spark, sinks.raw_table).count() == 0
     assert [(r["accepted"], r["rejected"], r["landed"]) for r in batch_report(spark, sinks).collect()] == [(0, 1, 0)]
+
+
+def test_every_ingested_file_is_archived(spark, tmp_path):
+    landing, processed = tmp_path / "landing", tmp_path / "processed"
+    landing.mkdir()
+    row = tuple({f.name: None for f in WIDE_FILE_SCHEMA}.values())
+    for name in ("a.parquet", "b.parquet", "c.parquet"):
+        spark.createDataFrame([row], WIDE_FILE_SCHEMA).coalesce(1).write.parquet(str(tmp_path / name[0]))
+        (part,) = (tmp_path / name[0]).glob("part-*.parquet")
+        (landing / name).write_bytes(part.read_bytes())
+    stream = wide_file_stream(spark, str(landing), str(processed), max_files_per_trigger=1)
+    start_wide_ingest(stream, f"{tmp_path}/raw", f"{tmp_path}/checkpoint").awaitTermination()
+    archive_ingested(spark, str(landing), str(processed), f"{tmp_path}/checkpoint")
+    assert list(landing.glob("*.parquet")) == []
+    assert sorted(p.name for p in processed.rglob("*.parquet")) == ["a.parquet", "b.parquet", "c.parquet"]
+    assert read_raw_zone(spark, f"{tmp_path}/raw").count() == 3

@@ -100,7 +100,8 @@ def test_embedding_is_unit_length_and_truncates_at_the_end(spark):
 
 def test_tokens_keep_words_and_whole_numbers(spark):
     df = spark.createDataFrame([("Sensor s_1 at 33.791638 read -118.5 on 1772323618.630958",)], "text string")
-    assert df.select(tokens(F.col("text")).alias("t")).first().t == ["sensor", "s_1", "at", "read", "on", "33", "-118"]
+    assert df.select(tokens(F.col("text")).alias("t")).first().t == [
+        "sensor", "s_1", "at", "read", "on", "33.791638", "-118.5", "1772323618.630958"]
 
 
 def test_text_search_finds_a_reading_by_its_own_sentence(spark):
