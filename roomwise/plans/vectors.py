@@ -10,7 +10,7 @@ from roomwise.operators.partitioning import spread_for_cpu
 from roomwise.operators.places import fill_city_state
 from roomwise.operators.sentences import reading_sentences as sentences
 from roomwise.operators.sentences import with_place
-from roomwise.operators.vectors import (VECTOR_DIMENSION, approx_cosine_top_k as approx_top_k,
+from roomwise.operators.vectors import (VECTOR_DIMENSION, approx_cosine_top_k as approx_top_k, compact_log,
                                         cosine_top_k as exact_top_k, dimension_report, last_per_id,
                                         line_rejects, parse_vector_lines, upsert, valid_records)
 from roomwise.session import ensure_utc, fresh_folder
@@ -200,3 +200,16 @@ def text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = known_tokens(requests, "request_id", "query_text", vocab)
     queries = encoder.transform_tokens(cut, "_tokens", "vector").select("request_id", "vector")
     return exact_top_k(table, queries, k=5, dimension=encoder.dim)
+
+
+def vector_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rewrite the streamed vector log into a stored snapshot with one row per id.
+
+    The snapshot goes to a folder of its own, so readers of the log or of an earlier
+    snapshot are never disturbed.  It keeps each row's version: rows logged later are
+    resolved against it by the same rule.  ``log_rows`` adds up to the rows before.
+    """
+    ensure_utc(spark)
+    path = f"{fresh_folder(spark, 'vector-snapshot')}/table"
+    compact_log(read_table(spark, tables_dir, "vector_log")).write.parquet(path)
+    return spark.read.parquet(path).select("id", "values", "metadata", "version.published_at", "log_rows")

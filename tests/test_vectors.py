@@ -128,3 +128,20 @@ def test_load_upserts_into_an_existing_table(spark, tmp_path):
     assert got == {"a": ([7.0, 7.0, 7.0], {}), "b": ([1.0, 1.0, 1.0], {}), "c": ([0.0, 0.0, 1.0], {})}
     rejects = spark.read.parquet(str(tmp_path / "rejects")).collect()
     assert [(r.source_file, r.line_no, r.reason) for r in rejects] == [("f2", 2, "invalid_json")]
+
+
+def test_compaction_keeps_the_newest_row_of_each_id(spark):
+    from roomwise.plans.vectors import vector_table_compaction
+
+    folder = tables_dir("odd")
+    best, count = {}, {}
+    for r in spark.read.parquet(f"{folder}/vector_log.parquet").collect():
+        key = (r.published_at, r.kafka_partition, r.kafka_offset)
+        count[r.id] = count.get(r.id, 0) + 1
+        if r.id not in best or key > best[r.id][0]:
+            best[r.id] = key, r
+    want = {i: (r["values"], {k: v for k, v in (r.metadata.asDict() if r.metadata else {}).items() if v is not None},
+                r.published_at, count[i]) for i, (_, r) in best.items()}
+    got = {r.id: (r["values"], r.metadata, r.published_at, r.log_rows)
+           for r in vector_table_compaction(spark, folder).collect()}
+    assert got == want
