@@ -8,7 +8,7 @@ generation with no Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomwise.functions.columns import epoch_micros, utc_day
@@ -46,6 +46,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return accepted(classify_messages(distinct_records(messages)))
 
 
+def labelled_messages(messages: DataFrame, label: Column) -> DataFrame:
+    """Accepted records with a label made from their delivery (``published_at``)."""
+    return (classify_messages(distinct_records(messages)).filter(F.col("reason").isNull())
+            .select(*RECORD_KEY, *MESSAGE_FIELDS, label))
+
+
 def reject_messages(messages: DataFrame) -> DataFrame:
     """Refused records with their message and the first reason that applies."""
     return rejected(classify_messages(distinct_records(messages)))

@@ -72,6 +72,13 @@ def canonical_type(sensor_type: str = "sensor_type"):
     return F.when(name.isin(*CANONICAL_SENSOR_TYPES), name)
 
 
+def unified_type(sensor_type: str = "sensor_type"):
+    """The known type that a spelling stands for, or the spelling itself where there is none."""
+    trimmed = F.regexp_replace(sensor_type, r"^\s+|\s+$", "")
+    name = F.translate(F.lower(trimmed), " -", "__")
+    return F.when(name.isin(*CANONICAL_SENSOR_TYPES), name).otherwise(F.col(sensor_type))
+
+
 def type_variants(readings: DataFrame, rules=None) -> DataFrame:
     """Misspelled sensor types: rows per spelling and the alerts those rows miss.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwise.functions.columns import utc_day
+from roomwise.operators.alerts import alert_episodes as episodes
 from roomwise.operators.alerts import daily_rule_counts, default_rules, raise_alerts, rule_name, rules_named
 from roomwise.operators.places import fill_city_state
 from roomwise.plans.sql_fragments import ALERT_RULES_SQL, ANY_ALERT_SQL, CITY_ENRICHED_CTE
@@ -95,3 +96,27 @@ def alerts_by_place_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily alerts per rule and metro area, for the regional monitoring dashboard."""
     ensure_utc(spark)
     return alerts_by_place(read_table(spark, tables_dir, "sensor_readings"), read_table(spark, tables_dir, "metro_areas"))
+
+
+ALERT_EPISODES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM sensor_readings WHERE sensor_id IS NOT NULL),
+moments AS (""" + " UNION ALL ".join(
+    f"SELECT sensor_id, '{name}' AS rule, \"timestamp\", count(*) FILTER ({cond}) AS readings, "
+    f"max({tested}) FILTER ({cond}) AS peak FROM r WHERE {cond.split(' AND ')[0]} AND {tested} IS NOT NULL "
+    "GROUP BY sensor_id, \"timestamp\""
+    for name, cond in ALERT_RULES_SQL.items()
+    for tested in ["severity" if name.startswith("leak") else "value"]) + """),
+marked AS (
+  SELECT *, count(*) FILTER (readings = 0) OVER (PARTITION BY sensor_id, rule ORDER BY "timestamp") AS run,
+         min("timestamp") FILTER (readings = 0) OVER (PARTITION BY sensor_id, rule ORDER BY "timestamp"
+           ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS resolved_at
+  FROM moments)
+SELECT sensor_id, rule, min("timestamp") AS started_at, max("timestamp") AS last_alert_at,
+       min(resolved_at) AS resolved_at, CAST(sum(readings) AS BIGINT) AS readings, max(peak) AS peak
+FROM marked WHERE readings > 0 GROUP BY sensor_id, rule, run"""
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each alert began and ended per sensor, how many readings it took and how bad it got."""
+    ensure_utc(spark)
+    return episodes(read_table(spark, tables_dir, "sensor_readings"))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from roomwise.operators.anomalies import (anomaly_view_sql, classify, drilldown, last_reported,
                                           type_stats)
+from roomwise.operators.geo import backfill_postal_codes
+from roomwise.operators.places import add_weather, fill_city_state
+from roomwise.operators.quality import CANONICAL_SENSOR_TYPES, unified_type
 from roomwise.operators.staging import stage_readings
-from roomwise.plans.sql_fragments import STAGING_CTE, cell_sql
+from roomwise.plans.sql_fragments import STAGING_CTE, cell_sql, city_enriched_cte
 from roomwise.plans.staging import staged
 from roomwise.functions.columns import utc_day
 from roomwise.session import ensure_utc, fresh_folder
@@ -149,3 +152,40 @@ def fanout_bias_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How repeated mapping points shift each type's mean and deviation, and so its anomaly bands."""
     ensure_utc(spark)
     return fanout_bias(read_table(spark, tables_dir, "sensor_readings"), read_table(spark, tables_dir, "postal_points"))
+
+
+_UNIFIED_TYPE = "replace(replace(lower(regexp_replace(e.sensor_type, '^\\s+|\\s+$', '', 'g')), ' ', '_'), '-', '_')"
+
+ENRICHED_READINGS_MART_SQL = f"""
+WITH different AS (SELECT DISTINCT * FROM sensor_readings), {city_enriched_cte("different")},
+w AS (SELECT DISTINCT city, state, hour_start, conditions FROM weather_hourly),
+codes AS (SELECT {cell_sql('latitude')} AS cell_lat, {cell_sql('longitude')} AS cell_lon, min(postal_code) AS code
+          FROM postal_points WHERE postal_code IS NOT NULL GROUP BY 1, 2)
+SELECT e.sensor_id,
+       CASE WHEN {_UNIFIED_TYPE} IN ({", ".join(f"'{t}'" for t in CANONICAL_SENSOR_TYPES)})
+            THEN {_UNIFIED_TYPE} ELSE e.sensor_type END AS sensor_type,
+       e.value, e."timestamp", e.latitude, e.longitude, e.city, e.state, e.device_model, e.manufacturer,
+       e.firmware_version, e.energy_usage, w.conditions AS weather_conditions, e.duration, e.severity,
+       coalesce(e.postal_code, codes.code) AS postal_code, e.loaded_at
+FROM city_enriched e
+LEFT JOIN w ON w.city = e.city AND w.state = e.state AND w.hour_start = date_trunc('hour', e."timestamp")
+LEFT JOIN codes ON codes.cell_lat = {cell_sql('e.latitude')} AND codes.cell_lon = {cell_sql('e.longitude')}"""
+
+
+def enriched_readings(readings: DataFrame, boxes: DataFrame, weather: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each different reading once, with its type unified and place, weather and postal code filled.
+
+    Retried inserts, which are equal in every column, collapse before anything is
+    filled.  Lookups have one row per key, so they neither lose nor repeat readings.
+    """
+    filled = add_weather(fill_city_state(readings.distinct(), boxes), weather)
+    return backfill_postal_codes(filled, mapping).withColumn("sensor_type", unified_type())
+
+
+def enriched_readings_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the clean, enriched readings as a mart table for analysts."""
+    ensure_utc(spark)
+    tables = (read_table(spark, tables_dir, t) for t in ("sensor_readings", "metro_areas", "weather_hourly",
+                                                         "postal_points"))
+    return Warehouse(spark, fresh_folder(spark, "warehouse")).replace("marts", "enriched_readings",
+                                                                      enriched_readings(*tables))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from roomwise.functions.columns import batch_stamp, hour_start
 from roomwise.operators.messages import decode_messages as decode
-from roomwise.operators.messages import reject_messages, to_messages, with_event_date
+from roomwise.operators.messages import labelled_messages, reject_messages, to_messages, with_event_date
 from roomwise.session import ensure_utc, fresh_folder
 from roomwise.sources.tables import read_table
 
@@ -66,3 +68,27 @@ def stream_publish(spark: SparkSession, tables_dir: str, sink_format: str = "par
     out = fresh_folder(spark, "published")
     messages.write.format(sink_format).options(**(options or {})).save(out)
     return spark.read.format(sink_format).load(out)
+
+
+def land_hourly_batches(messages: DataFrame, landing_path: str) -> None:
+    """Land accepted messages in batches labelled with the end of their publishing hour.
+
+    A batch is one partition, and only the batches among ``messages`` are
+    replaced, each as a whole.  So give all messages of an hour, and land any hour
+    again in any order.  An hour without accepted messages replaces nothing.
+    """
+    label = batch_stamp(hour_start("published_at") + F.expr("INTERVAL 1 HOUR"))
+    (with_event_date(labelled_messages(messages, label.alias("batch_label"))).hint("rebalance", "batch_label")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_label").parquet(landing_path))
+
+
+def hourly_batch_landing(spark: SparkSession, tables_dir: str, again: str = "2026-03-08") -> DataFrame:
+    """Land the topic in labelled hourly batches, then land those published on the day ``again`` anew."""
+    ensure_utc(spark)
+    messages = read_table(spark, tables_dir, "reading_messages")
+    landing = fresh_folder(spark, "hourly-landing")
+    land_hourly_batches(messages, landing)
+    land_hourly_batches(messages.filter(F.to_date("published_at") == F.lit(again).cast("date")), landing)
+    schema = with_event_date(decode(messages)).schema.add("batch_label", T.StringType())
+    return spark.read.schema(schema).parquet(landing)

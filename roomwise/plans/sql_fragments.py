@@ -56,8 +56,9 @@ def unknown_city_sql(column: str) -> str:
 
 
 # Readings with unknown city and state filled from the first metro box (by area_id) containing the point.
-CITY_ENRICHED_CTE = f"""
-numbered AS (SELECT row_number() OVER () AS rid, * FROM sensor_readings),
+def city_enriched_cte(readings: str = "sensor_readings") -> str:
+    return f"""
+numbered AS (SELECT row_number() OVER () AS rid, * FROM {readings}),
 boxed AS (
   SELECT n.rid, arg_min(m.city, m.area_id) AS box_city, arg_min(m.state, m.area_id) AS box_state
   FROM numbered n JOIN metro_areas m
@@ -71,3 +72,6 @@ city_enriched AS (
          n.device_model, n.manufacturer, n.firmware_version, n.energy_usage, n.weather_conditions,
          n.duration, n.severity, n.postal_code, n.loaded_at
   FROM numbered n LEFT JOIN boxed b ON n.rid = b.rid)"""
+
+
+CITY_ENRICHED_CTE = city_enriched_cte()

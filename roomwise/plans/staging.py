@@ -78,6 +78,22 @@ def load_staging(warehouse: Warehouse, readings: DataFrame, mapping: DataFrame,
     return loaded
 
 
+def repair_staging(warehouse: Warehouse, readings: DataFrame, mapping: DataFrame,
+                   layer: str = "staging", name: str = "stg_sensor_readings") -> DataFrame:
+    """Append the staging rows that incremental loads skipped because their readings came late.
+
+    A row that a full refresh holds k times and staging j times is appended
+    k - j times; stored rows stay as they are.  Returns the appended rows, none
+    when staging is complete.
+    """
+    rows = stage_readings(readings, mapping)
+    if warehouse.exists(layer, name):
+        rows = rows.exceptAll(warehouse.table(layer, name).select(rows.columns))
+    appended = warehouse.append(layer, name, rows)
+    warehouse.analyze(layer, name, ["sensor_type"])
+    return appended
+
+
 def staging_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the staging table from scratch and return its rows."""
     readings, mapping = _inputs(spark, tables_dir)

@@ -10,7 +10,7 @@ import pytest
 from roomwise.operators.messages import classify_messages, decode_messages, reject_messages, to_messages
 from roomwise.plans import messages as jobs
 from roomwise.schemas import MESSAGE_SCHEMA
-from support import assert_same_rows, norm_row, tables_dir
+from support import assert_same_rows, norm_row, spark_rows, tables_dir
 
 DEFAULTS = {"city": "Unknown", "state": "Unknown", "device_model": "Unknown", "manufacturer": "Unknown",
             "weather_conditions": "Unknown", "firmware_version": "v1.0"}
@@ -170,3 +170,30 @@ def test_landing_reads_back_the_decoded_records_with_their_date(spark, folder):
     acc, _ = brute_force(_messages(spark, folder).collect())
     expected = [r + (r[5].date(),) for r in acc]
     assert_same_rows([norm_row(r) for r in landed.collect()], expected)
+
+
+def test_hourly_batches_hold_every_accepted_message_once(spark):
+    folder = tables_dir("odd")
+    landed = jobs.hourly_batch_landing(spark, folder)
+    assert_same_rows(spark_rows(landed.drop("event_date", "batch_label")),
+                     [tuple(r) for r in jobs.decode_messages(spark, folder).collect()])
+    published = {(r.kafka_partition, r.kafka_offset): r.published_at
+                 for r in spark.read.parquet(f"{folder}/reading_messages.parquet").collect()}
+    for r in landed.collect():
+        end = published[r.kafka_partition, r.kafka_offset].replace(minute=0, second=0, microsecond=0)
+        assert r.batch_label == (end + dt.timedelta(hours=1)).strftime("%Y%m%d_%H%M%S")
+        assert r.event_date == r.timestamp.date()
+
+
+def test_landing_an_hour_again_replaces_its_batch_only(spark, tmp_path):
+    # Messages made up for this test.
+    def message(offset, hour, value):
+        return (0, offset, "s", f'{{"sensor_id": "s", "sensor_type": "light", "timestamp": 1772330000, "value": {value}}}',
+                dt.datetime(2026, 3, 1, hour, 59, 59))
+
+    make = lambda *rows: spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    path = str(tmp_path / "landing")
+    jobs.land_hourly_batches(make(message(1, 0, 1), message(2, 0, 2), message(3, 1, 3)), path)
+    jobs.land_hourly_batches(make(message(1, 0, 9)), path)
+    found = spark.read.parquet(path).select("kafka_offset", "value", "batch_label").collect()
+    assert sorted(map(tuple, found)) == [(1, 9.0, "20260301_010000"), (3, 3.0, "20260301_020000")]

@@ -16,6 +16,7 @@ CASES = [
     (alerts.co2_alerts, alerts.CO2_ALERTS_SQL),
     (alerts.humidity_alerts, alerts.HUMIDITY_ALERTS_SQL),
     (alerts.alert_rule_daily_counts, alerts.ALERT_RULE_DAILY_COUNTS_SQL),
+    (alerts.alert_episodes, alerts.ALERT_EPISODES_SQL),
     (alerts.alerts_by_place_daily, alerts.ALERTS_BY_PLACE_DAILY_SQL),
     (staging.staging_full_refresh, staging.STAGING_SQL),
     (staging.staging_incremental, staging.STAGING_INCREMENTAL_SQL),
@@ -27,6 +28,7 @@ CASES = [
     (marts.anomaly_mart, marts.ANOMALY_MART_SQL),
     (marts.anomaly_drilldown, marts.ANOMALY_DRILLDOWN_SQL),
     (marts.energy_by_day_postal, marts.ENERGY_BY_DAY_POSTAL_SQL),
+    (marts.enriched_readings_mart, marts.ENRICHED_READINGS_MART_SQL),
     (marts.fanout_bias_by_type, marts.FANOUT_BIAS_BY_TYPE_SQL),
     (quality.check_temperature_range, quality.TEMPERATURE_RANGE_VIOLATIONS_SQL),
     (quality.check_sensor_id_not_null, quality.SENSOR_ID_NULL_VIOLATIONS_SQL),
