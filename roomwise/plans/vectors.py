@@ -1,15 +1,12 @@
-"""Vector jobs: JSONL loads, line reports, similarity search, sentence embedding and text search."""
+"""Vector jobs: JSONL loads, line reports, similarity search and sentence embedding."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomwise.operators.embedding import embed, embed_passages_with_vocabulary, known_tokens
-from roomwise.operators.partitioning import spread_for_cpu
-from roomwise.operators.places import fill_city_state
+from roomwise.operators.embedding import embed
 from roomwise.operators.sentences import reading_sentences as sentences
-from roomwise.operators.sentences import with_place
 from roomwise.operators.vectors import (VECTOR_DIMENSION, approx_cosine_top_k as approx_top_k, compact_log,
                                         cosine_top_k as exact_top_k, dimension_report, last_per_id,
                                         line_rejects, parse_vector_lines, upsert, valid_records)
@@ -165,43 +162,6 @@ def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return embed(sentences(read_table(spark, tables_dir, "sensor_readings")))
 
 
-def reading_vector_table(readings: DataFrame, boxes: DataFrame | None = None):
-    """Embedded reading sentences, one vector record per id; the fitted encoder; the passage vocabulary.
-
-    With metro ``boxes``, unknown cities are first filled from coordinates
-    and each sentence names its place, so a question naming a city finds
-    readings there.  Repeated readings share an id, so sentences are reduced
-    to one per id (the largest text) before embedding: the shuffle carries
-    text, not vectors.
-    """
-    readings = spread_for_cpu(readings)
-    described = sentences(readings) if boxes is None else with_place(sentences(fill_city_state(readings, boxes)))
-    passages = (described.groupBy("id")
-                .agg(F.max_by(F.struct("text", "metadata"), "text").alias("p"))
-                .select("id", "p.text", "p.metadata"))
-    embedded, encoder, vocab = embed_passages_with_vocabulary(passages)
-    return embedded.select("id", F.col("embedding").alias("values"), "metadata"), encoder, vocab
-
-
-def reading_vector_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Embed reading sentences and upsert them by id into a new vector table."""
-    ensure_utc(spark)
-    path = f"{fresh_folder(spark, 'reading-vectors')}/table"
-    reading_vector_table(read_table(spark, tables_dir, "sensor_readings"))[0].write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five readings closest to each free-text search request, by embedding similarity."""
-    ensure_utc(spark)
-    table, encoder, vocab = reading_vector_table(read_table(spark, tables_dir, "sensor_readings"),
-                                                 read_table(spark, tables_dir, "metro_areas"))
-    requests = read_table(spark, tables_dir, "search_requests")
-    cut = known_tokens(requests, "request_id", "query_text", vocab)
-    queries = encoder.transform_tokens(cut, "_tokens", "vector").select("request_id", "vector")
-    return exact_top_k(table, queries, k=5, dimension=encoder.dim)
-
-
 def vector_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the streamed vector log into a stored snapshot with one row per id.
 

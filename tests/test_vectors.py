@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roomwise.operators.embedding import embed, embed_passages, fit_text_encoder, tokens
+from roomwise.operators.embedding import embed, embed_passages, embed_with_weights, fit_text_encoder, tokens
 from roomwise.operators.vectors import cosine_top_k, parse_vector_lines, upsert
 from roomwise.plans import vectors as jobs
+from roomwise.plans.reading_index import refresh_reading_index
 from support import tables_dir
 
 VEC = T.StructType([T.StructField("id", T.StringType()), T.StructField("values", T.ArrayType(T.DoubleType())),
@@ -104,12 +105,14 @@ def test_tokens_keep_words_and_whole_numbers(spark):
         "sensor", "s_1", "at", "read", "on", "33.791638", "-118.5", "1772323618.630958"]
 
 
-def test_text_search_finds_a_reading_by_its_own_sentence(spark):
+def test_search_finds_a_reading_by_its_own_sentence(spark, tmp_path):
     d = tables_dir("sf0.001")
     sentence = jobs.reading_sentences(spark, d).first()
-    table, encoder, _ = jobs.reading_vector_table(spark.read.parquet(f"{d}/sensor_readings.parquet"))
-    q = embed(spark.createDataFrame([(1, sentence.text)], "request_id long, text string"), "text", "vector", encoder)
-    top = cosine_top_k(table, q.select("request_id", "vector"), k=5, dimension=encoder.dim).collect()
+    table = refresh_reading_index(spark, spark.read.parquet(f"{d}/sensor_readings.parquet"), str(tmp_path), 1)
+    weights = spark.read.parquet(f"{tmp_path}/encoder").first()["weights"]
+    q = embed_with_weights(spark.createDataFrame([(1, sentence.text)], "request_id long, text string"), weights,
+                           out_col="vector")
+    top = cosine_top_k(table, q.select("request_id", "vector"), k=5, dimension=len(weights)).collect()
     assert sentence.id in [r.id for r in top]
     assert top[0].score == pytest.approx(1.0)
 
