@@ -43,8 +43,11 @@ def weighted_terms(text: Column, number_weight: float, decimals: int) -> Column:
             lambda d: n.substr(F.lit(1), F.length(F.substring_index(n, ".", 1)) + 1 + d))).otherwise(F.array()))))
     weigh = lambda terms, w: F.transform(F.array_distinct(terms), lambda t: F.struct(t.alias("term"), F.lit(w).alias("w")))
     terms = F.concat(weigh(words, 1.0), weigh(heads, number_weight))
-    length = F.sqrt(F.aggregate(terms, F.lit(0.0), lambda a, t: a + t["w"] * t["w"]))
-    return F.transform(terms, lambda t: F.struct(t["term"].alias("term"), (t["w"] / length).alias("w")))
+    length = lambda ts: F.sqrt(F.aggregate(ts, F.lit(0.0), lambda a, t: a + t["w"] * t["w"]))
+    # As a lambda's argument the terms are found once per text, not once per use.
+    scaled = F.transform(F.array(terms), lambda ts: F.transform(
+        ts, lambda t: F.struct(t["term"].alias("term"), (t["w"] / length(ts)).alias("w"))))
+    return F.element_at(scaled, 1)
 
 
 def write_index(described: DataFrame, path: str, settings: dict | None = None) -> None:
