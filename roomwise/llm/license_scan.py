@@ -36,13 +36,12 @@ TEMPLATES = (
 )
 # Share of a template's different words that a block of text must hold.
 CONTAINMENT = 0.9
-# A line is a block; a longer line is covered by blocks that overlap by half.
+# A text is covered by blocks of this many words that overlap by half.
 BLOCK_WORDS = 128
 
 # Upper-case ASCII letters become lower-case; other ASCII characters that are no
-# letters or digits separate words, and line feeds stay as block ends.
-_FOLD = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c >= 128 or c == 10 else 32 for c in range(128)) + bytes(
-    range(128, 256))
+# letters or digits separate words.
+_FOLD = bytes(ord(chr(c).lower()) if chr(c).isalnum() else 32 for c in range(128)) + bytes(range(128, 256))
 _PHRASE = re.compile(b"(?<![^ ])(?=(" + b"|".join(p.encode() for p in PHRASES) + b")(?![^ ]))")
 
 RESULT = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
@@ -110,12 +109,9 @@ def scan(text: bytes, index: TemplateIndex) -> tuple:
             labels.add(PHRASES[found[1].decode()])
     matches = []
     if not index.prefixes.keys().isdisjoint(words):
-        first = 0
-        for line in folded.split(b"\n"):
-            line = line.split()
-            for at in range(0, max(1, len(line) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-                matches += [(label, first + at, share) for label, share in index.matches(line[at:at + BLOCK_WORDS])]
-            first += len(line)
+        # Blocks run on over line ends, because notices are wrapped.
+        for at in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
+            matches += [(label, at, share) for label, share in index.matches(words[at:at + BLOCK_WORDS])]
     return (len(words), len(places), places[0] if places else None, places[-1] if places else None, sorted(labels),
             [dict(zip(("label", "first_word", "containment"), m)) for m in matches])
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from roomwise.llm.decontamination import find_leaks
 from roomwise.llm.html_text import extract_main_text, main_text
 from roomwise.llm.language_id import identify_languages
-from roomwise.llm.license_scan import TEMPLATES, TemplateIndex, license_scan, template_words
+from roomwise.llm.license_scan import TEMPLATES, TemplateIndex, license_scan, scan, template_words
 from roomwise.llm.quality_model import quality_scores
 from roomwise.llm.toxicity import toxicity_scores
 from roomwise.llm.warc_derivatives import derive_records, write_warc
@@ -60,6 +61,14 @@ def test_license_places_and_blocks(spark):
     assert {m["label"] for m in got[1]["matches"]} == {"mit"}
 
 
+@pytest.mark.parametrize("label, notice", [(label, t) for label, t in TEMPLATES if len(t) > 70])
+def test_notices_wrapped_in_source_headers_are_found(label, notice):
+    header = "".join(f" * {line}\n" for line in textwrap.wrap(notice, 40))
+    for before in (0, 50, 100, 120):
+        matches = scan(f"/*\n{'a ' * before}\n{header} */\n{'b ' * 90}".encode(), TemplateIndex({}))[-1]
+        assert (label, 1.0) in {(m["label"], m["containment"]) for m in matches}
+
+
 def test_template_index_finds_what_all_comparisons_find():
     rng = random.Random(4)
     vocabulary = sorted({w for _, t in TEMPLATES for w in template_words(t)})
