@@ -23,7 +23,9 @@ HOP = 8
 TELLING = 0.35
 # A passage is compared word by word with an item if their cosine in the latent
 # space and the part of the item's length that the passage holds there reach one of
-# these pairs.  The first finds parts of long items, the second short items whole.
+# these pairs.  The first finds parts of items, the second short items whole.  Items
+# of more than two passages are also looked for passage by passage, because one
+# passage holds too little of them.
 CANDIDATES = ((0.45, 0.25), (0.3, 0.7))
 # Share of an item's words in order that is a leak by itself, and the share that is
 # one if the item's answer is there too.
@@ -32,6 +34,8 @@ PARAPHRASED = 0.55
 ANSWER = 0.8
 # Items looked for in one pass; more items take more passes.
 SLICE_ITEMS = 5_000
+# Cosines held at once inside a task.
+CELLS = 1024 * SLICE_ITEMS
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -65,6 +69,13 @@ class Item:
         self.answer = [number[w] for w in sentences[-1]] if sentences else self.words
         self.places, self.answer_places = self._places(self.words), self._places(self.answer)
 
+    def passages(self) -> list[list[int]]:
+        """The whole of a short item; a longer one in passages, of which the last two may overlap."""
+        if len(self.words) <= 2 * PASSAGE:
+            return [self.words]
+        last = len(self.words) - PASSAGE
+        return [self.words[min(i, last):][:PASSAGE] for i in range(0, len(self.words), PASSAGE)]
+
     @staticmethod
     def _places(words: list[int]) -> dict[int, int]:
         places: dict[int, int] = {}
@@ -135,7 +146,7 @@ def latent_basis(words: DataFrame, weight: np.ndarray, items: list[Item], passag
                  rank: int = RANK) -> np.ndarray:
     """The leading right singular vectors of the passages' TF-IDF matrix, by a randomised SVD.
 
-    The items are passages too.  All of them together weigh as much as those of the
+    The items' passages count too.  All of them together weigh as much as those of the
     documents, so that an item of words that documents hardly use keeps its place.
 
     With A the matrix of all passages and G random, every task adds up its part of
@@ -165,9 +176,10 @@ def latent_basis(words: DataFrame, weight: np.ndarray, items: list[Item], passag
     summed = np.zeros(start.shape)
     for word, *sums in words.mapInArrow(multiply, "word long, sums array<double>").groupBy("word").agg(*columns).collect():
         summed[word] = sums
-    for item in items:
-        each = weight[item.words] * np.sqrt(passages / len(items))
-        np.add.at(summed, item.words, each[:, None] * (each @ start[item.words]))
+    of_items = [x for item in items for x in item.passages()]
+    for part in of_items:
+        each = weight[part] * np.sqrt(passages / len(of_items))
+        np.add.at(summed, part, each[:, None] * (each @ start[part]))
     # A'A is approximated from its product with the start vectors.
     core = start.T @ summed
     values, vectors = np.linalg.eigh((core + core.T) / 2)
@@ -181,7 +193,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, slice_items: int = SL
 
     Takes documents (``doc_id``, ``text``) and ``benchmark`` (``item_id``, ``text``).
     Returns one row per document and item found in it: ``doc_id``, ``item_id``,
-    ``similarity`` (cosine in the latent space) and ``share`` (of the item's words,
+    ``similarity`` (cosine in the latent space, with the item or the nearest passage of
+    a long one) and ``share`` (of the item's words,
     in the item's order).  A document with most of an item's words in order leaks
     it; with fewer, only if the item's answer, its last sentence, is there too.
 
@@ -215,7 +228,11 @@ def _leaks_of(documents: DataFrame, texts: list[tuple[int, bytes]]) -> DataFrame
     weight = np.where(np.isin(np.arange(len(weight)), telling), weight, 0)
     basis = latent_basis(words, weight, items, passages)
     table = (basis * weight[:, None]).astype(np.float32)
-    queries = np.stack([table[x.words].sum(axis=0) for x in items])
+    # Each item as a whole, then the passages of long items; ``owner`` is the item of each.
+    parts = [(i, x.words) for i, x in enumerate(items)]
+    parts += [(i, p) for i, x in enumerate(items) if len(x.passages()) > 1 for p in x.passages()]
+    owner = np.array([i for i, _ in parts])
+    queries = np.stack([table[p].sum(axis=0) for _, p in parts])
     lengths = np.maximum(np.linalg.norm(queries, axis=1), 1e-12)
     queries /= lengths[:, None]
 
@@ -231,12 +248,17 @@ def _leaks_of(documents: DataFrame, texts: list[tuple[int, bytes]]) -> DataFrame
         passages = _sums(table[row])
         norms = np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-12)
         best: dict[int, tuple[float, float]] = {}
-        for first in range(0, len(passages), 1024):
-            along = passages[first:first + 1024] @ queries.T
-            cosine = along / norms[first:first + 1024]
+        step = max(1, min(1024, CELLS // len(queries)))
+        for first in range(0, len(passages), step):
+            along = passages[first:first + step] @ queries.T
+            cosine = along / norms[first:first + step]
             at, which = np.nonzero(reduce(np.logical_or, (
                 (cosine >= least) & (along >= part * lengths) for least, part in CANDIDATES)))
-            for start, i, similarity in zip(((first + at) * HOP).tolist(), which.tolist(), cosine[at, which].tolist()):
+            near: dict[tuple[int, int], float] = {}
+            for *place, similarity in zip(((first + at) * HOP).tolist(), owner[which].tolist(),
+                                          cosine[at, which].tolist()):
+                near[tuple(place)] = max(similarity, near.get(tuple(place), similarity))
+            for (start, i), similarity in near.items():
                 if best.get(i, (0, 0))[1] == 1:
                     continue
                 # The item may begin before the passage and end after it.

@@ -158,6 +158,20 @@ def test_leaks_and_paraphrases(spark):
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_long_items_are_found(spark):
+    rng = random.Random(12)
+    items = [(i, prose(rng, (300, 700, 130, 20)[i % 4])) for i in range(40)]
+    rows = [(i, prose(rng, 400), "x") for i in range(200)]
+    for i in range(40):
+        words = items[i][1].split()
+        if i % 3 == 2:  # every fourth word of all but the end is replaced
+            words = [w if k % 4 or k > len(words) - 12 else "xyz" for k, w in enumerate(words)]
+        rows[5 * i] = (5 * i, f"{prose(rng, rng.randrange(90))} {' '.join(words)} {prose(rng, 40)}", "x")
+    documents, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(documents, benchmark).collect()}
+    assert found == {(5 * i, i) for i in range(40)}
+
+
 def test_derived_records_point_to_their_source(spark, tmp_path):
     rows = [("<urn:uuid:1>", "http://a/", "2026-03-01T00:00:00Z", "sha1:X", "HTTP/1.1 200 OK\r\nA: b\r\nA: c\r\n", PAGE),
             ("<urn:uuid:2>", None, None, None, None, None)]
