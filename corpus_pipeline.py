@@ -20,7 +20,7 @@ from roomwise.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose text speaks against every language that is known."""
     found = identify_languages(document_evidence(docs))
     return without(docs, found.where(~F.col("accepted")).withColumnRenamed("id", "doc_id"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 from roomwise.llm.common import saved, text_slices, utf8_texts
 
 UNKNOWN = "und"
-# Expected training documents per language, and documents that must declare a language before it is learned.
+# Expected training documents per language, and languages whose texts are learned, the most declared ones.
 SAMPLE = 600
-LEAST_DECLARED = 20
+LEARNED = 200
+# With fewer training documents, a language's texts speak for a text like them but not against others.
+WELL_KNOWN = 20
 CELLS = 1 << 16
+# What every cell counts for before any text is seen.
+FLOOR = 0.02
 # Neighbouring letter triples say much the same, so their evidence counts in part.
 TEXT_WEIGHT = 0.2
 # How often a declared language and an address ending agree with the text's language.
@@ -42,42 +47,69 @@ def triples(text: bytes) -> np.ndarray:
 
 
 class TextModel:
-    """Letter-triple likelihoods per language; the last column, for unknown languages, is uniform."""
+    """Letter-triple likelihoods per language; the last column, for unknown languages, is uniform.
 
-    def __init__(self, languages: list[str], sample: list[tuple[str, bytes]]):
+    ``complete`` are the languages of which the sample holds every document.
+    """
+
+    def __init__(self, languages: list[str], sample: list[tuple[str, bytes]], complete: frozenset[str] = frozenset()):
         self.languages = [*languages, UNKNOWN]
+        self.place = {x: i for i, x in enumerate(languages)}
+        self.complete = complete
+        self.well_known = {x for x, n in Counter(x for x, _ in sample).items() if n >= WELL_KNOWN}
         counts = np.zeros((len(languages), CELLS))
         for language, text in sample:
-            counts[languages.index(language)] += np.bincount(triples(text), minlength=CELLS)
-        counts += 0.02
-        table = np.vstack([np.log(counts / counts.sum(axis=1, keepdims=True)), np.full(CELLS, -np.log(CELLS))])
+            counts[self.place[language]] += np.bincount(triples(text), minlength=CELLS)
+        counts += FLOOR
+        self.sizes = counts.sum(axis=1)
+        table = np.vstack([np.log(counts / self.sizes[:, None]), np.full(CELLS, -np.log(CELLS))])
         self.table = np.ascontiguousarray(table.T, np.float32)
 
-    def log_likelihoods(self, text: bytes) -> list[float]:
+    def _by_others(self, cells: np.ndarray, i: int) -> float:
+        """Log-likelihood of a training text of language ``i`` by the language's other texts."""
+        cell, own = np.unique(cells, return_counts=True)
+        others = np.rint(np.exp(self.table[cell, i].astype(float)) * self.sizes[i] - FLOOR) - own
+        return float(own @ np.log((np.maximum(others, 0) + FLOOR) / (self.sizes[i] - len(cells))))
+
+    def log_likelihoods(self, text: bytes, declared: str | None) -> list[float]:
+        """Log-likelihood of the text in each language.
+
+        A text that its declared language explains no worse than chance is in no unknown one.
+        """
         cells = triples(text)
         total = np.zeros(len(self.languages))
         for at in range(0, len(cells), CELLS):
             total += self.table[cells[at:at + CELLS]].sum(axis=0, dtype=np.float64)
+        if declared in self.place:
+            i = self.place[declared]
+            if declared in self.complete:
+                total[i] = self._by_others(cells, i)
+            if declared not in self.well_known:
+                total[i] = max(total[i], total[-1])
+            if total[i] >= total[-1] - 1e-3 * len(cells):
+                total[-1] = -np.inf
         return (TEXT_WEIGHT * total).tolist()
 
 
 def fit_text_model(documents: DataFrame, sample: int = SAMPLE) -> TextModel:
-    """Learn from about ``sample`` documents of each language that enough documents declare."""
+    """Learn from about ``sample`` documents of each declared language, or all if there are fewer."""
     declared = documents.where("declared is not null and text is not null")
-    counts = declared.groupBy("declared").count().where(F.col("count") >= LEAST_DECLARED).orderBy("declared").collect()
+    counts = declared.groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(LEARNED).collect()
     if not counts:
         return TextModel([], [])
+    counts.sort()
     # An id hash below sample / count keeps about ``sample`` rows of a language.
     share = F.create_map(*(F.lit(v) for r in counts for v in (r["declared"], min(1.0, sample / r["count"]))))
     place = F.shiftrightunsigned(F.xxhash64("id"), 11) / F.lit(float(1 << 53))
     rows = declared.where(place < F.element_at(share, F.col("declared"))).select(
         "declared", F.encode("text", "UTF-8").alias("text")).collect()
-    return TextModel([r["declared"] for r in counts], sorted((r["declared"], bytes(r["text"])) for r in rows))
+    return TextModel([r["declared"] for r in counts], sorted((r["declared"], bytes(r["text"])) for r in rows),
+                     frozenset(r["declared"] for r in counts if r["count"] <= sample))
 
 
 def _log_evidence(stated: Column, right: float, languages: list[str]) -> Column:
-    """Log-likelihoods of a stated language under each true one; a missing or unlearned one tells nothing."""
-    known = F.coalesce(stated.isin(languages[:-1]), F.lit(False))
+    """Log-likelihoods of a stated language under each true one; a missing one or one not listed tells nothing."""
+    known = F.coalesce(stated.isin(languages), F.lit(False))
     wrong = (1 - right) / max(1, len(languages) - 1)
     return F.array(*(F.when(~known, 0.0).when(stated == x, float(np.log(right))).otherwise(float(np.log(wrong)))
                      for x in languages))
@@ -101,17 +133,22 @@ def identify_languages(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
     ``confidence`` (its posterior probability) and ``accepted``.
 
     The prior of a host counts the languages of its texts, smoothed by those of its
-    domain, which are smoothed by those of all documents.  A text that no learned
+    domain, which are smoothed by those of all documents.  Texts teach every declared
+    language, up to the ``LEARNED`` most declared; a document in no learned language
+    has the one it declares, if that was not learned.  Any other text that no learned
     language explains better than chance is ``und``.  That, or a confidence below
-    ``LEAST_CONFIDENCE``, is not accepted.  An empty or null text is judged by its
-    other evidence; repeated rows stay repeated; an empty table gives no rows.
+    ``LEAST_CONFIDENCE``, is not accepted, unless too few documents declare a language
+    to speak against any text.  An empty or null text is judged by its other evidence;
+    repeated rows stay repeated; an empty table gives no rows.
     """
+    named = F.nullif(F.nullif(F.col("declared").cast("string"), F.lit("")), F.lit(UNKNOWN))
+    documents = documents.withColumn("declared", named)
     model = fit_text_model(documents, sample)
     languages, n = model.languages, len(model.languages)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            found = [model.log_likelihoods(t) for t in utf8_texts(part.column(1))]
+            found = [model.log_likelihoods(*x) for x in zip(utf8_texts(part.column(1)), part.column(2).to_pylist())]
             yield pa.record_batch([part.column(0), pa.array(found, pa.list_(pa.float64())), *part.columns[2:]],
                                   ["id", "texts", "declared", "suffix", "host", "domain"])
 
@@ -136,17 +173,22 @@ def identify_languages(documents: DataFrame, sample: int = SAMPLE) -> DataFrame:
     joined = rows.join(priors, F.col("domain").eqNullSafe(F.col("its_domain"))
                        & F.col("host").eqNullSafe(F.col("its_host")))
     suffix = F.element_at(F.create_map(*(F.lit(x) for pair in SUFFIX_LANGUAGES.items() for x in pair)), F.col("suffix"))
-    parts = [F.transform("prior", lambda p: F.log(p)), _log_evidence(F.col("declared"), DECLARED_RIGHT, languages),
+    # The unknown language stands for a declared one that was not learned.
+    unlearned = F.col("declared").isNotNull() & ~F.col("declared").isin(languages[:-1])
+    declared = F.when(unlearned, UNKNOWN).otherwise(F.col("declared"))
+    parts = [F.transform("prior", lambda p: F.log(p)), _log_evidence(declared, DECLARED_RIGHT, languages),
              _log_evidence(suffix, SUFFIX_RIGHT, languages)]
     total = F.col("texts")
     for part in parts:
         total = F.zip_with(total, part, lambda a, b: a + b)
-    fused = joined.select("id", total.alias("total")).select("id", "total", F.array_max("total").alias("top"))
+    unknown = F.when(unlearned, F.col("declared")).otherwise(UNKNOWN).alias("unknown")
+    fused = joined.select("id", unknown, total.alias("total")).select("*", F.array_max("total").alias("top"))
     fused = fused.select(
-        "id", F.element_at(F.array(*map(F.lit, languages)), F.expr("cast(array_position(total, top) as int)"))
-        .alias("language"),
+        "id", F.element_at(F.array(*map(F.lit, languages[:-1]), F.col("unknown")),
+                           F.expr("cast(array_position(total, top) as int)")).alias("language"),
         (1 / F.aggregate("total", F.lit(0.0), lambda a, x: a + F.exp(x - F.col("top")))).alias("confidence"))
-    return fused.withColumn("accepted", (F.col("language") != UNKNOWN) & (F.col("confidence") >= LEAST_CONFIDENCE))
+    told = (F.col("language") != UNKNOWN) & (F.col("confidence") >= LEAST_CONFIDENCE)
+    return fused.withColumn("accepted", told | F.lit(not model.well_known))
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import textwrap
 import pytest
 from pyspark.sql import functions as F
 
+from roomwise.llm import language_id
 from roomwise.llm.decontamination import find_leaks
 from roomwise.llm.html_text import extract_main_text, main_text
 from roomwise.llm.language_id import identify_languages
@@ -138,6 +139,25 @@ def test_languages_by_text_and_other_evidence(spark):
     assert identify_languages(evidence.limit(0)).count() == 0
 
 
+def test_rare_and_undeclared_languages_are_accepted(spark, monkeypatch):
+    rng = random.Random(11)
+    rows = [(i, prose(rng, 30), "aa") for i in range(100)]
+    rows += [(100 + i, prose(rng, 30, "漢 字 仮 名 交 文 章 語".split()), "ja") for i in range(5)]
+    rows += [(105, prose(rng, 30, "ა ბ გ დ ე ვ".split()), "ka"), (106, prose(rng, 30), "ka")]
+    frame = lambda rows: spark.createDataFrame([(*r, None, "host", None) for r in rows],
+                                               "id long, text string, declared string, suffix string, host string, domain string")
+    got = {r["id"]: r for r in identify_languages(frame(rows)).collect()}
+    assert [got[i]["language"] for i in range(107)] == ["aa"] * 100 + ["ja"] * 5 + ["ka", "aa"]
+    assert all(r["accepted"] for r in got.values())
+    few = {r["id"]: r for r in identify_languages(frame(rows[98:106])).collect()}
+    assert all(few[i]["language"] == got[i]["language"] and few[i]["accepted"] for i in range(98, 106))
+    undeclared = identify_languages(frame([(i, text, None) for i, text, _ in rows])).collect()
+    assert len(undeclared) == 107 and all(r["accepted"] for r in undeclared)
+    monkeypatch.setattr(language_id, "LEARNED", 1)
+    one_learned = {r["id"]: r for r in identify_languages(frame(rows)).collect()}
+    assert all(one_learned[i]["language"] == got[i]["language"] and one_learned[i]["accepted"] for i in range(107))
+
+
 def test_leaks_and_paraphrases(spark):
     rng = random.Random(8)
     items = [(i, prose(rng, rng.randint(15, 60))) for i in range(30)] + [(30, None), (31, "?!")]
