@@ -26,6 +26,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 HEADINGS = frozenset(("h1", "h2", "h3"))
+ARTICLES = frozenset(("article", "main"))
 # A start tag in the first column ends an open element of the second.
 ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
              "th": ("td", "th"), "option": ("option",)}
@@ -106,9 +107,11 @@ def main_elements(page: Page) -> list[bool]:
     """Which elements belong to the main text.
 
     An element's density is its characters per tag, lowered by the share that lies
-    in links.  The element whose children's densities have the largest sum is the
-    article.  The lowest density on the path from the body to it is the
-    threshold at which elements beside that path belong to it; headings there do too.
+    in links.  The element whose children's densities have the largest sum lies in the
+    article.  If an ``article`` or ``main`` is around it, all such elements belong to
+    the text as a whole; else the whole page does, except blocks of links beside the
+    path to that element.  Headings beside the path always belong to it, and so do
+    elements there that reach the lowest density on the path.  Skipped parts never do.
     """
     n = len(page.names)
     chars, tags, link_chars, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
@@ -141,13 +144,20 @@ def main_elements(page: Page) -> list[bool]:
     while page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])
     threshold = min(density[i] for i in path)
-    on_path, chosen = set(path[1:]), [False] * n
+    marked = any(page.names[i] in ARTICLES for i in path)
+    above_best, chosen = set(path[1:]), [False] * n
     for i in range(n):
-        above = page.parents[i]
-        chosen[i] = not page.skipped[i] and (
-            i == best or above >= 0 and (chosen[above] and above not in on_path
-                                         or above in on_path and i not in on_path
-                                         and (page.names[i] in HEADINGS or density[i] >= threshold > 0)))
+        name, above = page.names[i], page.parents[i]
+        if name in ARTICLES or i == best:
+            keep = True
+        elif i in above_best:
+            keep = not marked or chosen[above]
+        elif above in above_best:
+            keep = name in HEADINGS or density[i] >= threshold > 0 or chosen[above] and (
+                marked or name in INLINE or 2 * link_chars[i] <= chars[i])
+        else:
+            keep = chosen[above]
+        chosen[i] = keep and not page.skipped[i]
     return chosen
 
 

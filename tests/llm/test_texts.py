@@ -36,6 +36,20 @@ def test_main_text_leaves_page_parts_out():
     assert main_text(PAGE) == "Head & line\nFirst bold text. More.\nSecond café.\nTo."
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_keeps_every_section(around):
+    long, short = ["long " * 60 + str(i) for i in range(10)], ["short " * 16 + str(i) for i in range(5)]
+    sections = "".join(f"<section>{''.join(f'<p>{p}</p>' for p in part)}</section>" for part in (long, short))
+    html = (f"<body><nav><a href=/>Home</a></nav><div><a href=/a>One</a> <a href=/b>Two</a></div><{around}><p>Lead.</p>"
+            f"Loose text.<div>{sections}</div><div class=ad>Buy</div></{around}><footer>me</footer></body>")
+    assert main_text(html).split("\n") == ["Lead.", "Loose text.", *long, *short]
+
+
+def test_main_text_keeps_every_article_and_its_heading():
+    html = f"<body><h1>Head</h1><article><p>{'long ' * 90}</p></article><article><p>Short.</p></article></body>"
+    assert main_text(html).split("\n") == ["Head", ("long " * 90).strip(), "Short."]
+
+
 @pytest.mark.parametrize("html, text", [
     ("", ""), ("plain &lt;text", "plain <text"), ("<p>cut of", "cut of"), ("<ul><li>a<li>b", "a\nb"), ("<p", ""),
     ("<div><p>a</p><!-- x", "a"), ("<b>" * 3000 + "deep", "deep"), ("</p></div>x", "x")])
