@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwise.llm.decontamination import find_leaks
+from roomwise.llm.hard_negatives import hard_negatives
 from roomwise.llm.html_text import extract_main_text
 from roomwise.llm.language_id import identify_languages, page_evidence
 from roomwise.llm.license_scan import license_scan
 from roomwise.llm.mixing import mix
 from roomwise.llm.quality_model import quality_scores
+from roomwise.llm.quality_rules import apply_quality_rules
 from roomwise.llm.simhash_dedup import near_duplicates
 from roomwise.llm.toxicity import toxicity_scores
 from roomwise.llm.vector_search import exact_top_k
+from roomwise.llm.whitening import whiten
 from roomwise.sources.tables import read_table
 
 TOXIC = 0.7
@@ -93,3 +96,22 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copies and words that a mix by source weights takes of every document."""
     return mix(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the four main axes of all vectors; a deviation too large for a long is null."""
+    return whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.col("deviation").try_cast("long"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh stands under the next label, as a mislabelled row."""
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it; a fifth of the labels is held out."""
+    return apply_quality_rules(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"),
+                               fold(5) != 0)
