@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomwise.functions.columns import hour_start, is_unknown_place
@@ -91,6 +91,39 @@ def add_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
                            for c in readings.columns])
 
 
+def add_latest_weather(readings: DataFrame, weather: DataFrame) -> DataFrame:
+    """Set ``weather_conditions`` and ``weather_hour`` from the latest weather row of the reading's place.
+
+    Later weather is never used; a place without any so far gives NULL.  Weather rows
+    fill the hours until the next one, so that readings find theirs in an equi-join on
+    place and hour.  Each hour carries its own rows and the last one before it.  Readings
+    after the last hour look there.
+    """
+    row = F.struct(F.col("hour_start").alias("since"), "conditions")
+    hours = (weather.where(F.col("city").isNotNull() & F.col("state").isNotNull())
+             .groupBy("city", "state", hour_start("hour_start").alias("hour"))
+             .agg(F.array_sort(F.collect_set(row)).alias("rows")))
+    end = hours.agg(F.max("hour")).first()[0]
+    order = Window.partitionBy("city", "state").orderBy("hour")
+    step = F.expr("INTERVAL 1 HOUR")
+    until = F.coalesce(F.lead("hour").over(order) - step, F.lit(end).cast("timestamp_ntz"))
+    known = (hours.withColumn("before", F.lag("rows").over(order)).withColumn("until", until)
+             .select("city", "state", F.col("hour").alias("first"), "rows",
+                     F.slice(F.coalesce("before", F.array().cast(hours.schema["rows"].dataType)), -1, 1).alias("before"),
+                     F.explode(F.sequence("hour", "until", step)).alias("hour"))
+             .select(F.col("city").alias("_city"), F.col("state").alias("_state"), F.col("hour").alias("_hour"),
+                     F.when(F.col("hour") == F.col("first"), F.concat("before", "rows")).otherwise(F.slice("rows", -1, 1))
+                     .alias("_weather")))
+    known = bounded_broadcast(known, MAX_BROADCAST_WEATHER_ROWS)
+    at = F.least(hour_start("timestamp"), F.lit(end).cast("timestamp_ntz")).alias("_at")
+    joined = readings.select("*", at).join(known, (F.col("city") == F.col("_city")) & (F.col("state") == F.col("_state"))
+                                           & (F.col("_at") == F.col("_hour")), "left")
+    latest = F.try_element_at(F.filter("_weather", lambda w: w["since"] <= F.col("timestamp")), F.lit(-1))
+    return (joined.withColumn("_latest", latest)
+            .select(*[F.col("_latest.conditions").alias(c) if c == "weather_conditions" else F.col(c)
+                      for c in readings.columns], F.col("_latest.since").alias("weather_hour")))
+
+
 def known_places(readings: DataFrame) -> DataFrame:
     """Distinct (city, state) pairs whose city is known, exactly as stored."""
     return (readings.filter(~is_unknown_place("city")).select("city", "state").distinct())

@@ -42,12 +42,12 @@ def uncoded(readings: DataFrame) -> Column:
 
 
 def stage_readings(readings: DataFrame, mapping: DataFrame, one_per_cell: bool = False,
-                   keep_coded: bool = False) -> DataFrame:
+                   keep_coded: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Staging rows: uncoded readings with the code of each mapping row in their cell.
 
     Readings that already carry a code, lie in unmapped cells or lack
     coordinates are dropped.  ``keep_coded`` also stages coded readings,
-    keeping their own code.  The join is an equi-join on the integer cell;
+    keeping their own code, and ``extra`` names columns to add.  The join is an equi-join on the integer cell;
     a small mapping is broadcast by the planner, a large one is shuffled and
     AQE splits hot cells.
     """
@@ -56,7 +56,7 @@ def stage_readings(readings: DataFrame, mapping: DataFrame, one_per_cell: bool =
     joined = left.join(mapping_cells(mapping, one_per_cell), CELL_KEYS, "inner")
     return joined.select(
         *[F.coalesce(F.col("postal_code"), F.col("mapped_code")).alias("postal_code")
-          if c == "postal_code" else F.col(c) for c in STAGING_COLUMNS])
+          if c == "postal_code" else F.col(c) for c in [*STAGING_COLUMNS, *extra]])
 
 
 def high_water_mark(df: DataFrame, column: str = "timestamp") -> DataFrame:

@@ -81,22 +81,29 @@ def last_per_id(records: DataFrame, order: list[str]) -> DataFrame:
             .select("id", "r.values", "r.metadata"))
 
 
-def compact_log(log: DataFrame) -> DataFrame:
-    """A streamed vector log as one row per id, with the version that later log rows are compared with.
+def logged_versions(log: DataFrame) -> DataFrame:
+    """Rows of a streamed vector log with the version that decides which row of an id is the newest.
 
-    The newest row wins: by publish time, then Kafka partition, then offset.
-    ``log_rows`` counts the id's log rows, repeats included.  Null metadata fields are
-    left out.  Rows are reduced before the shuffle, so an id with very many
-    versions is no hot spot.
+    The newest row has the latest publish time, then the larger Kafka partition, then
+    the larger offset.  Null metadata fields are left out.
     """
     fields = log.schema["metadata"].dataType.names
     metadata = F.map_filter(F.create_map(*(x for f in fields for x in (F.lit(f), F.col(f"metadata.{f}")))),
                             lambda k, v: v.isNotNull())
-    version = F.struct("published_at", "kafka_partition", "kafka_offset")
-    return (log.select("id", "values", F.when(F.col("metadata").isNull(), F.create_map().cast("map<string,string>"))
-                       .otherwise(metadata).alias("metadata"), version.alias("version"))
-            .groupBy("id").agg(F.max_by(F.struct("values", "metadata"), "version").alias("v"),
-                               F.max("version").alias("version"), F.count(F.lit(1)).alias("log_rows"))
+    return log.select("id", "values", F.when(F.col("metadata").isNull(), F.create_map().cast("map<string,string>"))
+                      .otherwise(metadata).alias("metadata"),
+                      F.struct("published_at", "kafka_partition", "kafka_offset").alias("version"))
+
+
+def compact_log(log: DataFrame) -> DataFrame:
+    """A streamed vector log as one row per id, with the version that later log rows are compared with.
+
+    ``log_rows`` counts the id's log rows, repeats included.  Rows are reduced before
+    the shuffle, so an id with very many versions is no hot spot.
+    """
+    return (logged_versions(log).groupBy("id")
+            .agg(F.max_by(F.struct("values", "metadata"), "version").alias("v"),
+                 F.max("version").alias("version"), F.count(F.lit(1)).alias("log_rows"))
             .select("id", "v.values", "v.metadata", "version", "log_rows"))
 
 

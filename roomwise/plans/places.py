@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomwise.operators.places import add_weather, fill_city_state, known_places
+from roomwise.operators.places import add_latest_weather, add_weather, fill_city_state, known_places
 from roomwise.plans.sql_fragments import CITY_ENRICHED_CTE, unknown_city_sql
 from roomwise.session import ensure_utc
 from roomwise.sources.tables import read_table
@@ -19,6 +19,14 @@ SELECT e.sensor_id, e.sensor_type, e.value, e."timestamp", e.latitude, e.longitu
 FROM city_enriched e LEFT JOIN w
   ON w.city = e.city AND w.state = e.state AND w.hour_start = date_trunc('hour', e."timestamp")"""
 
+WEATHER_AS_OF_SQL = f"""WITH {CITY_ENRICHED_CTE},
+w AS (SELECT DISTINCT city, state, hour_start, conditions FROM weather_hourly)
+SELECT e.sensor_id, e.sensor_type, e.value, e."timestamp", e.latitude, e.longitude, e.city, e.state,
+       e.device_model, e.manufacturer, e.firmware_version, e.energy_usage, w.conditions AS weather_conditions,
+       e.duration, e.severity, e.postal_code, e.loaded_at, w.hour_start AS weather_hour
+FROM city_enriched e ASOF LEFT JOIN w
+  ON w.city = e.city AND w.state = e.state AND w.hour_start <= e."timestamp\""""
+
 DISTINCT_CITIES_SQL = f"""WITH {CITY_ENRICHED_CTE}
 SELECT DISTINCT city, state FROM city_enriched WHERE NOT {unknown_city_sql('city')}"""
 
@@ -35,6 +43,11 @@ def weather_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_weather(city_enriched(spark, tables_dir), read_table(spark, tables_dir, "weather_hourly"))
 
 
+def weather_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw readings, places filled, with the latest weather known for their place at that moment."""
+    return add_latest_weather(city_enriched(spark, tables_dir), read_table(spark, tables_dir, "weather_hourly"))
+
+
 def distinct_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct known (city, state) pairs after filling unknown cities from coordinates."""
     return known_places(city_enriched(spark, tables_dir))

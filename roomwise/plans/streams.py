@@ -10,6 +10,7 @@ from roomwise.session import ensure_utc, fresh_folder
 from roomwise.sources.tables import table_path
 from roomwise.streaming.ingest import (IngestSinks, batch_report, read_alert_sink, read_raw_table,
                                        read_vector_table, start_alert_stream, start_ingest, start_vector_stream)
+from roomwise.streaming.live import read_incidents, read_trends, start_incident_stream, start_trend_stream
 from roomwise.streaming.sources import message_stream
 
 TOPIC_TABLE = "reading_messages"
@@ -51,4 +52,18 @@ def stream_to_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings streamed into the 3-dimensional vector table; its rows after the drain."""
     run = fresh_folder(spark, "stream-vectors")
     start_vector_stream(_topic(spark, tables_dir), f"{run}/vectors", f"{run}/checkpoint").awaitTermination()
-    return read_vector_table(spark, f"{run}/vectors")
+    return read_vector_table(spark, f"{run}/vectors").select("id", "values", "metadata")
+
+
+def security_event_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Security incidents per place, kept current from the topic: who moved, opened, unlocked or rang, from when to when."""
+    run = fresh_folder(spark, "incidents")
+    start_incident_stream(_topic(spark, tables_dir), f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return read_incidents(spark, f"{run}/table")
+
+
+def live_metric_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly temperature and air-quality trends, kept current from the topic."""
+    run = fresh_folder(spark, "live-trends")
+    start_trend_stream(_topic(spark, tables_dir), f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return read_trends(spark, f"{run}/table")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomwise.operators.embedding import embed
+from roomwise.operators.neighbours import neighbour_distances
 from roomwise.operators.sentences import reading_sentences as sentences
 from roomwise.operators.vectors import (VECTOR_DIMENSION, approx_cosine_top_k as approx_top_k, compact_log,
                                         cosine_top_k as exact_top_k, dimension_report, last_per_id,
@@ -173,3 +174,9 @@ def vector_table_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{fresh_folder(spark, 'vector-snapshot')}/table"
     compact_log(read_table(spark, tables_dir, "vector_log")).write.parquet(path)
     return spark.read.parquet(path).select("id", "values", "metadata", "version.published_at", "log_rows")
+
+
+def vector_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each vector of the JSONL vector table lies from its five nearest neighbours of the same sensor type."""
+    table = jsonl_vector_table(_parsed(spark, tables_dir)).withColumn("sensor_type", F.col("metadata")["SENSOR_TYPE"])
+    return neighbour_distances(table, "sensor_type")

@@ -26,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roomwise.operators.alerts import raise_alerts
 from roomwise.operators.messages import RECORD_KEY, accepted, classify_messages, rejected
 from roomwise.plans.messages import land_batch
-from roomwise.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA, RAW_SCHEMA
+from roomwise.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA, RAW_SCHEMA, VECTOR_SCHEMA
+from roomwise.sources.logged import COMPACT_EVERY, LoggedTable
 
 OFFSET_BUCKET = 1_000_000
 
@@ -182,34 +183,49 @@ def vector_candidates(classified: DataFrame) -> DataFrame:
         F.concat_ws("-", F.col("sensor_id"), seconds.cast("string")).alias("id"),
         F.array("latitude", "longitude", "value").alias("values"),
         F.map_filter(meta, lambda k, v: v.isNotNull()).alias("metadata"),
-        F.struct("published_at", "kafka_partition", "kafka_offset").alias("version"))
+        F.struct("published_at", F.col("kafka_partition").cast("long").alias("kafka_partition"), "kafka_offset")
+        .alias("version"))
+
+
+VECTOR_LOG_SCHEMA = T.StructType([*VECTOR_SCHEMA.fields, T.StructField("version", T.StructType([
+    T.StructField("published_at", T.TimestampNTZType()), T.StructField("kafka_partition", T.LongType()),
+    T.StructField("kafka_offset", T.LongType())]))])
 
 
 def latest_per_id(versions: DataFrame) -> DataFrame:
     """The newest version of each id (publish time, then partition, then offset)."""
-    return (versions.groupBy("id")
-            .agg(F.max_by(F.struct("values", "metadata"), "version").alias("v"), F.max("version").alias("version"))
-            .select("id", "v.values", "v.metadata", "version"))
+    rest = [c for c in versions.columns if c not in ("id", "version")]
+    return (versions.groupBy("id").agg(F.max_by(F.struct(*rest), "version").alias("v"), F.max("version").alias("version"))
+            .select("id", *(f"v.{c}" for c in rest), "version"))
+
+
+def vector_table(spark: SparkSession, table_path: str) -> LoggedTable:
+    """The streamed vector table: every batch's newest versions, compacted now and then."""
+    return LoggedTable(spark, table_path, VECTOR_LOG_SCHEMA)
 
 
-def upsert_vectors_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Upsert one micro-batch: its newest version per id goes into the table's log of batches."""
-    _write_batch_partition(latest_per_id(vector_candidates(classify_messages(batch))), table_path, batch_id)
+def upsert_vectors_batch(batch: DataFrame, batch_id: int, table: LoggedTable) -> None:
+    """Upsert one micro-batch: its newest version per id goes into the table's log."""
+    table.log(latest_per_id(vector_candidates(classify_messages(batch))), batch_id)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        compact_vector_table(table)
 
 
-def read_vector_table(spark, table_path: str) -> DataFrame:
-    """The vector table: the newest version per id across all upserted batches."""
-    return latest_per_id(spark.read.parquet(table_path).drop("batch_id")).drop("version")
+def compact_vector_table(table: LoggedTable) -> None:
+    """Put the newest version of every id into a snapshot.  It keeps the versions, so that older rows which are
+    logged later lose against it as they would have against the log."""
+    table.compact(latest_per_id)
 
 
-def compact_vector_table(spark, table_path: str, snapshot_path: str) -> DataFrame:
-    """Write the newest version of every id as one snapshot, keeping versions for later upserts.
+def read_vector_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The vector table as it stands, from the last snapshot and what was logged since.
 
-    A stream can keep appending to ``table_path``; readers of the snapshot
-    skip the per-id resolution.  Returns the snapshot.
+    One row per id with the newest ``values`` and ``metadata``, their ``published_at`` and
+    their ``source``, 'snapshot' or 'log'.
     """
-    latest_per_id(spark.read.parquet(table_path).drop("batch_id")).write.parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path).drop("version")
+    source = F.when(F.col("batch_id").isNull(), "snapshot").otherwise("log").alias("source")
+    return latest_per_id(vector_table(spark, table_path).read().select(*VECTOR_LOG_SCHEMA.names, source)).select(
+        "id", "values", "metadata", "version.published_at", "source")
 
 
 def start_vector_stream(stream: DataFrame, table_path: str, checkpoint: str,
@@ -219,7 +235,8 @@ def start_vector_stream(stream: DataFrame, table_path: str, checkpoint: str,
     A redelivered record carries the same version as its first delivery, so
     the newest-version rule makes repeats and replays harmless.
     """
-    return _writer(stream, lambda df, batch_id: upsert_vectors_batch(df, batch_id, table_path), checkpoint,
+    table = vector_table(stream.sparkSession, table_path)
+    return _writer(stream, lambda df, batch_id: upsert_vectors_batch(df, batch_id, table), checkpoint,
                    available_now).start()
 
 

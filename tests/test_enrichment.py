@@ -46,3 +46,25 @@ def test_all_at_once_adds_every_resolvable_point_of_an_unmapped_cell(spark):
     assert added.select("latitude", "longitude").distinct().count() == expected.count()
     assert set(added.select("round").distinct().toPandas()["round"]) == {1} or added.count() == 0
     assert added.filter(F.col("postal_code").isNull()).count() == 0
+
+
+def test_latest_weather_bridges_gaps_and_never_looks_ahead(spark):
+    import datetime as dt
+
+    from roomwise.operators.places import add_latest_weather
+
+    at = lambda day, hour, minute=0: dt.datetime(2026, 3, day, hour, minute)
+    weather = [("A", "X", at(1, 3), "rain"), ("A", "X", at(1, 3), "rain"), ("A", "X", at(1, 5, 20), "sun"),
+               ("A", "X", at(1, 5, 40), "fog"), ("A", "X", at(3, 0), "hail"), ("B", "X", at(4, 0), "snow"),
+               ("C", None, at(1, 0), "never")]
+    readings = [(i, city, state, at(*t), "old") for i, (city, state, t) in enumerate(
+        (city, state, (day, hour, minute)) for city, state in (("A", "X"), ("B", "X"), ("A", "Y"), ("C", None), (None, "X"))
+        for day in (1, 2, 3, 9) for hour in (0, 2, 3, 4, 5, 23) for minute in (0, 20, 30, 59))]
+    got = add_latest_weather(
+        spark.createDataFrame(readings, "id int, city string, state string, timestamp timestamp_ntz, weather_conditions string"),
+        spark.createDataFrame(weather, "city string, state string, hour_start timestamp_ntz, conditions string")).collect()
+    assert len(got) == len(readings)
+    for r in got:
+        past = [w for w in weather if w[0] == r.city and w[1] == r.state and r.state and w[2] <= r.timestamp]
+        want = max(past, key=lambda w: w[2]) if past else (None,) * 4
+        assert (r.weather_hour, r.weather_conditions) == want[2:]

@@ -46,6 +46,7 @@ CASES = [
     (reports.sensor_daily_health, reports.SENSOR_DAILY_HEALTH_SQL),
     (places.city_enriched, places.CITY_ENRICHMENT_SQL),
     (places.weather_enrichment, places.WEATHER_ENRICHMENT_SQL),
+    (places.weather_as_of, places.WEATHER_AS_OF_SQL),
     (places.distinct_cities, places.DISTINCT_CITIES_SQL),
     (geo.reverse_geocode_nearest, geo.REVERSE_GEOCODE_NEAREST_SQL),
     (geo.extract_postal_code, geo.EXTRACT_POSTAL_CODE_SQL),

@@ -11,7 +11,7 @@ from roomwise.operators.alerts import raise_alerts
 from roomwise.operators.messages import classify_messages, decode_messages
 from roomwise.streaming.ingest import (IngestSinks, compact_vector_table, latest_per_id, raw_rows, read_raw_table,
                                        read_vector_table, start_alert_stream, start_ingest, start_vector_stream,
-                                       vector_candidates)
+                                       vector_candidates, vector_table)
 from roomwise.streaming.sources import message_stream
 from support import assert_same_rows, norm_row, tables_dir
 
@@ -92,11 +92,14 @@ def test_vector_stream_upserts_latest_version(spark, topic_files):
     _add(files, src, 4)
     start_vector_stream(message_stream(spark, src, max_files_per_trigger=2), f"{run}/t", f"{run}/cp") \
         .awaitTermination()
-    table = read_vector_table(spark, f"{run}/t")
+    table = read_vector_table(spark, f"{run}/t").select("id", "values", "metadata")
     assert table.select("id").distinct().count() == table.count()
     assert_same_rows(rows(table), expected)
     assert table.filter(F.size("values") != 3).count() == 0
-    assert_same_rows(rows(compact_vector_table(spark, f"{run}/t", f"{run}/snapshot")), expected)
+    compact_vector_table(vector_table(spark, f"{run}/t"))
+    compacted = read_vector_table(spark, f"{run}/t")
+    assert {r.source for r in compacted.collect()} == {"snapshot"}
+    assert_same_rows(rows(compacted.select("id", "values", "metadata")), expected)
 
 
 def test_redelivered_records_in_a_later_batch_add_nothing(spark):
