@@ -46,18 +46,26 @@ def test_any_range_of_days_comes_from_the_stored_cube(spark, tmp_path):
     assert all(abs(r.sensors - want[r.sensor_type][1]) <= max(1, 0.05 * want[r.sensor_type][1]) for r in got)
 
 
-def test_forest_expression_equals_a_walk_through_the_trees(spark):
+def test_scores_are_looked_up_in_the_right_cell(spark):
     featured = with_features(spark.read.parquet(f"{tables_dir('odd')}/sensor_readings.parquet"))
-    forest = fit_forest(featured)
-    rows = featured.select(*isolation.FEATURES, forest_score(forest).alias("score")).limit(200).collect()
-    for *x, score in rows:
-        total = 0
-        for feature, cut, path in forest:
-            node = 0
-            while node < len(feature) and feature[node] >= 0:
-                node = 2 * node + (2 if x[feature[node]] >= cut[node] else 1)
-            total += path[node]
-        assert score == pytest.approx(2 ** (-total / len(forest) / isolation.average_path(isolation.TREE_SAMPLE)))
+    cuts, scores = fit_forest(featured)
+    assert 0 < scores.min() < scores.max() < 1
+    edges = [(float(x), float(y)) for x, y in zip(cuts[0], cuts[1][::-1])] + [(-1e300, 1e300), (1e300, -1e300)]
+    rows = featured.select(*isolation.FEATURES).limit(200).union(spark.createDataFrame(edges, featured.select(
+        *isolation.FEATURES).schema))
+    for x, y, score in rows.withColumn("score", forest_score(cuts, scores)).collect():
+        assert score == scores[(cuts[0] <= x).sum(), (cuts[1] <= y).sum()]
+
+
+def test_a_tree_covers_all_cells_and_cuts_far_rows_off_early():
+    rng = np.random.default_rng(1)
+    cuts = np.stack([np.linspace(0, 100, isolation.CUTS)] * 2)
+    values = np.vstack([rng.uniform(0, 10, (255, 2)), [[99, 99]]])
+    cells = np.stack([np.searchsorted(c, x, side="right") for c, x in zip(cuts, values.T)], axis=1)
+    tables = [isolation.grow(cells, cuts, rng) for _ in range(30)]
+    assert all((t > 0).all() for t in tables)
+    mean = sum(tables) / len(tables)
+    assert mean[tuple(cells[-1])] < 3 < 7 < np.mean([mean[tuple(c)] for c in cells[:-1]])
 
 
 def test_planted_outliers_rank_above_normal_readings(spark):
@@ -72,7 +80,7 @@ def test_planted_outliers_rank_above_normal_readings(spark):
     odd = late.orderBy(F.xxhash64("sensor_id", "timestamp")).limit(60).withColumn("value", sum(
         F.when(F.col("sensor_type") == t, m + 6 * s).otherwise(0) for t, (m, s) in spread.items())).withColumn(
         "firmware_version", F.lit("planted"))
-    scores = with_features(late.union(odd)).select("firmware_version", forest_score(forest).alias("score")).collect()
+    scores = with_features(late.union(odd)).select("firmware_version", forest_score(*forest).alias("score")).collect()
     planted = np.array([s for v, s in scores if v == "planted"])
     normal = np.sort([s for v, s in scores if v != "planted"])
     assert (np.searchsorted(normal, planted) / len(normal)).mean() > 0.97

@@ -49,3 +49,55 @@ def test_questions_find_the_type_and_place_they_name(spark, folder):
             total += 5
             right += sum({fold(r.sensor_type)} == types and {fold(r.city)} == cities for r in mine)
     assert (total or folder == "sf0.001") and right >= 0.9 * total
+
+
+def test_search_equals_a_score_of_every_entry(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from roomwise.operators.reading_index import SETTINGS, place_text, search_index, text_terms, write_index
+
+    d = tables_dir("odd")
+    described = place_text(places.city_enriched(spark, d))
+    write_index(described, str(tmp_path / "index"))
+    asked = ["temperature sensors in boston", "33.79 and -118.4", "", None, "nothing of this", "motion motion 1", "humidity 42.36"]
+    questions = spark.createDataFrame(list(enumerate(asked)), "request_id long, query_text string").unionByName(
+        spark.read.parquet(f"{d}/search_requests.parquet").select((F.col("request_id") + 100).alias("request_id"), "query_text"))
+    weight, decimals = SETTINGS["number_weight"], SETTINGS["decimals"]
+
+    def vector(text):
+        words, numbers = text_terms(text, decimals)
+        v = {t: 1.0 for t in words} | {t: weight for t in numbers}
+        return {t: w / sum(x * x for x in v.values()) ** 0.5 for t, w in v.items()}
+
+    entries = {r.id: vector(r.text) for r in described.groupBy("id").agg(
+        F.max(F.struct("text", "sensor_type", "city")).alias("e")).select("id", "e.text").collect()}
+    got = {}
+    for r in search_index(questions, str(tmp_path / "index")).collect():
+        got.setdefault(r.request_id, []).append((r["rank"], r.id, r.score))
+    for request, text in questions.collect():
+        q = vector(text)
+        scores = sorted((-round(sum(w * e.get(t, 0) for t, w in q.items()), 12), i) for i, e in entries.items())[:5]
+        mine = sorted(got[request])
+        assert [r[0] for r in mine] == [1, 2, 3, 4, 5]
+        assert [r[2] for r in mine] == pytest.approx([-s for s, _ in scores], abs=1e-11)
+        if len({s for s, _ in scores}) == 1:
+            assert [r[1] for r in mine] == [i for _, i in scores]
+
+
+def test_terms_are_words_and_the_leading_digits_of_numbers():
+    from roomwise.operators.reading_index import text_terms
+
+    assert text_terms("CO2_sensor Édgar 33.791638 -118.5 7 12b3", 3) == (
+        ["12b3", "co2_sensor", "édgar"], ["33", "33.7", "33.79", "33.791", "-118", "-118.5", "7"])
+    assert text_terms(None, 4) == ([], [])
+
+
+def test_the_stored_index_is_used_again_until_the_readings_change(spark, tmp_path):
+    import shutil
+
+    for table in ("sensor_readings", "metro_areas"):
+        shutil.copy(f"{tables_dir('odd')}/{table}.parquet", tmp_path)
+    first = reading_index.current_search_index(spark, str(tmp_path))
+    assert reading_index.current_search_index(spark, str(tmp_path)) == first
+    shutil.copy(f"{tables_dir('sf0.001')}/sensor_readings.parquet", tmp_path)
+    assert reading_index.current_search_index(spark, str(tmp_path)) != first

@@ -105,6 +105,14 @@ def test_tokens_keep_words_and_whole_numbers(spark):
         "sensor", "s_1", "at", "read", "on", "33.791638", "-118.5", "1772323618.630958"]
 
 
+def test_every_digit_of_a_text_counts(spark):
+    text = "x-34b5 v1.0 12b3 7.50 1.2.3 _9"
+    other = [text[:i] + "8" + text[i + 1:] for i, c in enumerate(text) if c.isdigit()]
+    df = spark.createDataFrame([(t,) for t in [text, *other]], "text string")
+    found = [tuple(r.t) for r in df.select(tokens(F.col("text")).alias("t")).collect()]
+    assert len(set(found)) == len(found)
+
+
 def test_search_finds_a_reading_by_its_own_sentence(spark, tmp_path):
     d = tables_dir("sf0.001")
     sentence = jobs.reading_sentences(spark, d).first()
