@@ -36,8 +36,10 @@ TEMPLATES = (
 )
 # Share of a template's different words that a block of text must hold.
 CONTAINMENT = 0.9
-# A text is covered by blocks of this many words that overlap by half.
-BLOCK_WORDS = 128
+# A block of text may have this many times the words of its template: room for a name or a year, not for other sentences.
+ROOM = 1.2
+# A text is searched in spans of this many words that overlap by half, so every block lies whole in one of them.
+SPAN_WORDS = 128
 
 # Upper-case ASCII letters become lower-case; other ASCII characters that are no
 # letters or digits separate words.
@@ -55,7 +57,7 @@ def template_words(text: str) -> frozenset[bytes]:
 class TemplateIndex:
     """Templates by their rarest words, for an exact containment join.
 
-    Words are ordered by how often the corpus has them, rarest first.  A block
+    Words are ordered by how often the corpus has them, rarest first.  A text
     that holds the needed share of a template must hold one of its first words,
     because too few words come after them.
     """
@@ -70,28 +72,50 @@ class TemplateIndex:
             need = math.ceil(containment * len(ranks) - 1e-9)
             for place in range(len(ranks) - need + 1):
                 self.prefixes[words[ranks[place]]].append((len(self.templates), place))
-            self.templates.append((label, frozenset(ranks), need))
+            size = len(text.encode().translate(_FOLD).split())
+            self.templates.append((label, frozenset(ranks), need, math.ceil(ROOM * size)))
 
-    def matches(self, block: list[bytes]) -> Iterator[tuple[str, float]]:
-        """Label and containment of every template that the block holds."""
-        if self.prefixes.keys().isdisjoint(block):
+    def candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Number and shared words of every template of which the words hold enough, wherever they stand."""
+        if self.prefixes.keys().isdisjoint(words):
             return
-        held = sorted({self.rank[w] for w in block if w in self.rank})
-        place_in_block = {r: i for i, r in enumerate(held)}
+        held = sorted({self.rank[w] for w in words if w in self.rank})
+        place_in_span = {r: i for i, r in enumerate(held)}
         tried = set()
-        for word in sorted(self.prefixes.keys() & set(block)):
+        for word in sorted(self.prefixes.keys() & set(words)):
             for template, place in self.prefixes[word]:
-                label, ranks, need = self.templates[template]
+                _, ranks, need, _ = self.templates[template]
                 # Length filter, then positional filter: no more words can be
                 # shared than remain in either order before and after this one.
-                at = place_in_block[self.rank[word]]
+                at = place_in_span[self.rank[word]]
                 most = min(place, at) + 1 + min(len(ranks) - place - 1, len(held) - at - 1)
                 if template in tried or len(held) < need or most < need:
                     continue
                 tried.add(template)
                 shared = len(ranks.intersection(held))
                 if shared >= need:
-                    yield label, shared / len(ranks)
+                    yield template, shared
+
+    def blocks(self, words: list[bytes]) -> Iterator[tuple[str, int, float]]:
+        """Label, first word and containment of the best block for every template that one meets.
+
+        A block has at most ``ROOM`` times the template's words, so the words of a notice
+        must stand together.
+        """
+        for template, _ in self.candidates(words):
+            label, ranks, need, size = self.templates[template]
+            places = [(i, self.rank[w]) for i, w in enumerate(words) if self.rank.get(w) in ranks]
+            inside, first, best = Counter(), 0, (0, 0)
+            for i, rank in places:
+                inside[rank] += 1
+                while i - places[first][0] >= size:
+                    inside[places[first][1]] -= 1
+                    if not inside[places[first][1]]:
+                        del inside[places[first][1]]
+                    first += 1
+                best = max(best, (len(inside), -places[first][0]))
+            if best[0] >= need:
+                yield label, -best[1], best[0] / len(ranks)
 
 
 def scan(text: bytes, index: TemplateIndex) -> tuple:
@@ -107,13 +131,13 @@ def scan(text: bytes, index: TemplateIndex) -> tuple:
             last = found.start()
             places.append(at)
             labels.add(PHRASES[found[1].decode()])
-    matches = []
+    matches = set()
     if not index.prefixes.keys().isdisjoint(words):
-        # Blocks run on over line ends, because notices are wrapped.
-        for at in range(0, max(1, len(words) - BLOCK_WORDS // 2), BLOCK_WORDS // 2):
-            matches += [(label, at, share) for label, share in index.matches(words[at:at + BLOCK_WORDS])]
+        # Spans run on over line ends, because notices are wrapped.
+        for at in range(0, max(1, len(words) - SPAN_WORDS // 2), SPAN_WORDS // 2):
+            matches |= {(label, at + first, share) for label, first, share in index.blocks(words[at:at + SPAN_WORDS])}
     return (len(words), len(places), places[0] if places else None, places[-1] if places else None, sorted(labels),
-            [dict(zip(("label", "first_word", "containment"), m)) for m in matches])
+            [dict(zip(("label", "first_word", "containment"), m)) for m in sorted(matches)])
 
 
 def template_word_counts(documents: DataFrame) -> dict[bytes, int]:
@@ -138,8 +162,8 @@ def license_scan(documents: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text``.  Returns per document: ``n_words``; ``n_base``,
     ``first_word`` and ``last_word``, the number and the first and last place of the
     phrases in ``PHRASES`` (places are word positions from 0, null if none);
-    ``base_labels``; and ``matches``, every block of text that holds at least
-    ``CONTAINMENT`` of a template's different words.
+    ``base_labels``; and ``matches``, the blocks of text that hold at least
+    ``CONTAINMENT`` of a template's different words and are little longer than it.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z
     lower-cased.  A null or empty text has no words and no matches; repeated rows
