@@ -32,6 +32,8 @@ CANDIDATES = ((0.45, 0.25), (0.3, 0.7))
 COPIED = 0.8
 PARAPHRASED = 0.55
 ANSWER = 0.8
+# Items of fewer words are common phrases as often as leaks: they count only word for word, and single words never.
+PHRASE = 8
 # Items looked for in one pass; more items take more passes.
 SLICE_ITEMS = 5_000
 # Cosines held at once inside a task.
@@ -90,6 +92,10 @@ class Item:
 
     def share(self, window: list[int]) -> tuple[float, bool]:
         """Share of the item that the window holds in order, and whether that makes it a leak."""
+        n = len(self.words)
+        if n < PHRASE:
+            whole = n > 1 and any(window[i:i + n] == self.words for i in range(len(window) - n + 1))
+            return float(whole), whole
         share = common_subsequence(self.places, len(self.words), window) / len(self.words)
         if share >= COPIED:
             return share, True
@@ -196,29 +202,17 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, slice_items: int = SL
     ``similarity`` (cosine in the latent space, with the item or the nearest passage of
     a long one) and ``share`` (of the item's words,
     in the item's order).  A document with most of an item's words in order leaks
-    it; with fewer, only if the item's answer, its last sentence, is there too.
+    it; with fewer, only if the item's answer, its last sentence, is there too.  An item of
+    fewer than ``PHRASE`` words must stand there word for word, and one word is never a leak.
 
     Items without words are left out, and null or empty documents leak nothing.
     Equal items are found each; a repeated document row gives one result.  Without
-    documents or items there are no rows.
+    documents or items there are no rows.  The benchmark must fit the driver's memory.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").distinct()
-    # Passes of up to slice_items items: what a task holds of the benchmark is bounded.
-    passes = max(1, -(-items.count() // slice_items))
-    found = []
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i)
-        texts = [(r["item_id"], r["text"].encode()) for r in part.orderBy("item_id", "text").collect()]
-        texts = [(k, t) for k, t in texts if words_of(t)]
-        if texts:
-            found.append(_leaks_of(documents, texts))
-    if not found:
+    rows = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct().collect()
+    texts = [(k, t) for k, t in sorted((r["item_id"], r["text"].encode()) for r in rows) if words_of(t)]
+    if not texts:
         return documents.sparkSession.createDataFrame([], "doc_id long, item_id long, similarity double, share double")
-    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(
-        F.max("similarity").alias("similarity"), F.max("share").alias("share"))
-
-
-def _leaks_of(documents: DataFrame, texts: list[tuple[int, bytes]]) -> DataFrame:
     number = {w: i + 1 for i, w in enumerate(sorted({w for _, t in texts for w in words_of(t)}))}
     items = [Item(k, t, number) for k, t in texts]
     words = saved(_numbered_words(documents, number), "numbered-words")
@@ -226,8 +220,15 @@ def _leaks_of(documents: DataFrame, texts: list[tuple[int, bytes]]) -> DataFrame
     weight = np.log((1 + passages) / (1 + frequency))
     telling = np.unique(np.concatenate([x.telling_words(frequency) for x in items]))
     weight = np.where(np.isin(np.arange(len(weight)), telling), weight, 0)
-    basis = latent_basis(words, weight, items, passages)
-    table = (basis * weight[:, None]).astype(np.float32)
+    table = (latent_basis(words, weight, items, passages) * weight[:, None]).astype(np.float32)
+    # All items share one latent space; only the search goes through them in slices.
+    found = [_leaks_of(words, items[i:i + slice_items], table) for i in range(0, len(items), slice_items)]
+    return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(
+        F.max("similarity").alias("similarity"), F.max("share").alias("share"))
+
+
+def _leaks_of(words: DataFrame, items: list[Item], table: np.ndarray) -> DataFrame:
+    """Leaks of some items; ``table`` has the place of every word in the latent space."""
     # Each item as a whole, then the passages of long items; ``owner`` is the item of each.
     parts = [(i, x.words) for i, x in enumerate(items)]
     parts += [(i, p) for i, x in enumerate(items) if len(x.passages()) > 1 for p in x.passages()]

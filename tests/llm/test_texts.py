@@ -1,7 +1,9 @@
 """Operators on texts: extraction, licenses, learned scores and leaks, over rows made up for the tests."""
 
 import json
+import math
 import random
+import re
 import textwrap
 
 import pytest
@@ -91,9 +93,33 @@ def test_template_index_finds_what_all_comparisons_find():
     for _ in range(600):
         template = sorted(template_words(rng.choice(TEMPLATES)[1]))
         block = rng.sample(template, rng.randint(len(template) * 3 // 4, len(template))) + rng.sample(vocabulary, 3)
-        want = sorted(label for label, t in TEMPLATES
-                      if len(template_words(t) & set(block)) >= 0.9 * len(template_words(t)) - 1e-9)
-        assert sorted(label for label, _ in index.matches(block)) == want
+        want = [i for i, (_, t) in enumerate(TEMPLATES)
+                if len(template_words(t) & set(block)) >= 0.9 * len(template_words(t)) - 1e-9]
+        assert sorted(i for i, _ in index.candidates(block)) == want
+
+
+def test_blocks_are_those_that_a_look_at_every_window_finds():
+    rng = random.Random(5)
+    index = TemplateIndex({})
+    vocabulary = sorted({w for _, t in TEMPLATES for w in template_words(t)})
+    for _ in range(200):
+        text = rng.choices(vocabulary, k=90)
+        notice = rng.choice(TEMPLATES)[1].encode().lower().replace(b",", b"").replace(b"/", b" ").split()
+        for word in notice:  # the notice's words with others between some of them
+            text[40:40] = [word] + [b"other"] * (rng.random() < 0.1)
+        want = set()
+        for label, t in TEMPLATES:
+            words, size = template_words(t), math.ceil(1.2 * len(re.findall(r"[0-9A-Za-z]+", t)))
+            if any(len(words & set(text[i:i + size])) >= 0.9 * len(words) - 1e-9 for i in range(len(text))):
+                want.add(label)
+        assert {label for label, *_ in index.blocks(text)} == want
+
+
+@pytest.mark.parametrize("text", [
+    "All guests must respect the rights of others. A table was reserved for them.",
+    "The film was released last year. Students at MIT, under the age of twenty, may drive with a license."])
+def test_scattered_words_are_no_notice(text):
+    assert scan(text.encode(), TemplateIndex({}))[-1] == []
 
 
 def labelled(spark, bad, n=600):
@@ -192,6 +218,17 @@ def test_leaks_and_paraphrases(spark):
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_count_word_for_word(spark):
+    items = [(1, "Yes"), (2, "The capital of France"), (3, "What is the boiling point of water at sea level in Celsius?")]
+    filler = prose(random.Random(13), 60)
+    texts = ["Yes, of course.", "The minister left the large capital after a week full of talks, and of all visitors only "
+             "France stayed.", f"{filler} Paris is the capital of France. {filler}", "the capital of france", "water at sea",
+             f"{filler} what is the boiling point of water at sea level in celsius {filler}"]
+    found = find_leaks(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS),
+                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(2, 2), (3, 2), (5, 3)}
+
+
 def test_long_items_are_found(spark):
     rng = random.Random(12)
     items = [(i, prose(rng, (300, 700, 130, 20)[i % 4])) for i in range(40)]
