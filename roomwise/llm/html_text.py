@@ -30,20 +30,26 @@ ARTICLES = frozenset(("article", "main"))
 # A start tag in the first column ends an open element of the second.
 ENDS_OPEN = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
              "th": ("td", "th"), "option": ("option",)}
-# Elements that never hold article text, and the names sites give to such parts.
-SKIPPED = frozenset("aside button dialog footer form head input menu nav select".split())
+# Elements that never hold article text; those that hold it only when they wrap the page; and names of such parts.
+SKIPPED = frozenset("button dialog footer head input menu nav select".split())
+WRAPPERS = frozenset(("aside", "form"))
 PARTS = re.compile(
     r"(?:site|page|top|global|main)?[-_]?(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav(?:bar|igation)?|menu|"
     r"breadcrumbs?|side-?bar|footer|header|masthead|contentinfo|complementary|cookies?|consent|notices?|alert|pop-?up|"
-    r"modal|newsletter|subscri\w+|sign-?up|login|social|shar(?:e|ing)|comments?|replies|respond|related|widget|"
-    r"toolbar|pagination)(?:[-_]\w*)*", re.IGNORECASE)
+    r"modal|newsletter|subscri\w+|sign-?up|login|social|shar(?:e|ing)|replies|respond|related|widget|"
+    r"toolbar|pagination)(?:[-_]\w*)*|(?:\w+[-_])*comments?(?:[-_]?(?:list|area|section|thread|box)s?)?|"
+    r"(?:left|right)[-_]?(?:col(?:umn)?|rail|bar)", re.IGNORECASE)
+# A part holds less than this share of the page's text; what holds more is a wrapper, whatever its name.
+PART = 0.5
+# Text beside the densest element needs this share of its characters per tag.
+ALIKE = 0.25
 
 
 class Page:
     """Elements of a page in document order, each with its parent, and the text pieces in them."""
 
     def __init__(self, html: str):
-        self.names, self.parents, self.skipped = ["#page"], [-1], [False]
+        self.names, self.parents, self.skipped, self.parts = ["#page"], [-1], [False], [False]
         self.pieces: list[tuple[int, int, str]] = []  # element, block, raw text
         stack, open_, block, last = [0], Counter(), 0, 0
 
@@ -76,17 +82,36 @@ class Page:
                     close(other)
             self.parents.append(stack[-1])
             self.names.append(name)
-            self.skipped.append(self.skipped[stack[-1]] or self._is_part(name, tag["attributes"], open_))
+            self.skipped.append(self.skipped[stack[-1]] or name in SKIPPED)
+            self.parts.append(self._is_part(name, tag["attributes"], open_))
             if name not in VOID:
                 open_[name] += 1
                 stack.append(len(self.names) - 1)
         if last < len(html):
             self.pieces.append((stack[-1], block, html[last:]))
+        self._skip_parts()
+
+    def _skip_parts(self) -> None:
+        """Leave out the parts beside the article, but no element that wraps it.
+
+        A wrapper holds most of the page's text, and the page's ``article`` or ``main`` if there is one.
+        """
+        chars = [0] * len(self.names)
+        articles = [int(name in ARTICLES) for name in self.names]
+        for element, _, piece in self.pieces:
+            if not self.skipped[element]:
+                chars[element] += len(piece.strip())
+        for i in range(len(chars) - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+            articles[self.parents[i]] += articles[i]
+        for i in range(1, len(chars)):
+            part = self.parts[i] and (chars[i] < PART * chars[0] or articles[0] > 0 == articles[i])
+            self.skipped[i] = self.skipped[i] or part or self.skipped[self.parents[i]]
 
     @staticmethod
     def _is_part(name: str, attributes: str, open_: Counter) -> bool:
-        """Whether an element is a menu, notice, advert or another part beside the article."""
-        if name in SKIPPED or name == "header" and not (open_["article"] or open_["main"]):
+        """Whether an element looks like a menu, notice, advert or another part beside the article."""
+        if name in WRAPPERS or name == "header" and not (open_["article"] or open_["main"]):
             return True
         if not attributes or name in ("html", "body", "main", "article"):
             return False
@@ -110,8 +135,9 @@ def main_elements(page: Page) -> list[bool]:
     in links.  The element whose children's densities have the largest sum lies in the
     article.  If an ``article`` or ``main`` is around it, all such elements belong to
     the text as a whole; else the whole page does, except blocks of links beside the
-    path to that element.  Headings beside the path always belong to it, and so do
-    elements there that reach the lowest density on the path.  Skipped parts never do.
+    path to that element and text that is much thinner than it.  Headings beside the path
+    always belong to it, and so do elements there that reach the lowest density on the
+    path.  Skipped parts never do.
     """
     n = len(page.names)
     chars, tags, link_chars, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
@@ -146,6 +172,7 @@ def main_elements(page: Page) -> list[bool]:
     threshold = min(density[i] for i in path)
     marked = any(page.names[i] in ARTICLES for i in path)
     above_best, chosen = set(path[1:]), [False] * n
+    thin = ALIKE * chars[best] / max(1, tags[best])
     for i in range(n):
         name, above = page.names[i], page.parents[i]
         if name in ARTICLES or i == best:
@@ -154,7 +181,8 @@ def main_elements(page: Page) -> list[bool]:
             keep = not marked or chosen[above]
         elif above in above_best:
             keep = name in HEADINGS or density[i] >= threshold > 0 or chosen[above] and (
-                marked or name in INLINE or 2 * link_chars[i] <= chars[i])
+                marked or name in INLINE or 2 * link_chars[i] <= chars[i] and (
+                    tags[i] < 2 or chars[i] >= thin * tags[i]))
         else:
             keep = chosen[above]
         chosen[i] = keep and not page.skipped[i]

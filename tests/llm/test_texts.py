@@ -52,6 +52,27 @@ def test_main_text_keeps_every_article_and_its_heading():
     assert main_text(html).split("\n") == ["Head", ("long " * 90).strip(), "Short."]
 
 
+STORY = "".join(f"<p>{'word ' * 50}{i}.</p>" for i in range(6))
+
+
+@pytest.mark.parametrize("wrapper", ['div class="layout sidebar-right"', 'div class="entry comments-open"', "form id=aspnetForm"])
+def test_a_wrapper_keeps_its_article_whatever_its_name(wrapper):
+    html = f"<body><{wrapper}><div>{STORY}</div></{wrapper.split()[0]}><footer>me</footer></body>"
+    assert len(main_text(html).split("\n")) == 6
+
+
+@pytest.mark.parametrize("part", ['ol class="commentlist"', 'div class="post-comments"', 'div class="leftcol"'])
+def test_comments_and_side_columns_go(part):
+    html = f"<body><div>{STORY}</div><{part}><p>{'mine ' * 40}</p><p>{'yours ' * 40}</p></{part.split()[0]}></body>"
+    assert "mine" not in main_text(html) and len(main_text(html).split("\n")) == 6
+
+
+def test_density_tells_the_article_where_no_name_does():
+    thin = "<div>" + "".join(f"<div><p>Short {i}</p><p>note</p></div>" for i in range(9)) + "</div>"
+    for html in (f"<body>{thin}<div>{STORY}</div></body>", f"<body><div><div>{STORY}</div>{thin}</div></body>"):
+        assert "note" not in main_text(html) and len(main_text(html).split("\n")) == 6
+
+
 @pytest.mark.parametrize("html, text", [
     ("", ""), ("plain &lt;text", "plain <text"), ("<p>cut of", "cut of"), ("<ul><li>a<li>b", "a\nb"), ("<p", ""),
     ("<div><p>a</p><!-- x", "a"), ("<b>" * 3000 + "deep", "deep"), ("</p></div>x", "x")])
