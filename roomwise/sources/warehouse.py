@@ -43,8 +43,15 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}.db'")
 
     def _point(self, layer: str, name: str, location: str, recursive: bool) -> None:
+        """Let the catalog table read ``location``.  A table of the same columns is re-pointed in one step."""
         self._database(layer)
         full = self.qualified(layer, name)
+        reader = self.spark.read.option("recursiveFileLookup", str(recursive).lower())
+        columns = lambda df: [(f.name, f.dataType) for f in df.schema]
+        if self.exists(layer, name) and columns(self.table(layer, name)) == columns(reader.parquet(location)):
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            self.spark.sql(f"REFRESH TABLE {full}")
+            return
         # Dropping an external table removes catalog metadata only, never data.
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
         options = "OPTIONS (recursiveFileLookup 'true') " if recursive else ""
