@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roomwise.session import ensure_utc, fresh_folder
+from roomwise.sources.files import is_file
 from roomwise.sources.tables import table_path
 from roomwise.streaming.ingest import (IngestSinks, batch_report, read_alert_sink, read_raw_table,
                                        read_vector_table, start_alert_stream, start_ingest, start_vector_stream)
@@ -17,11 +16,11 @@ TOPIC_TABLE = "reading_messages"
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored topic as a stream: its directory of part files, or the single local file's folder filtered to it."""
+    """The stored topic as a stream: its directory of part files, or a single file's folder filtered to it."""
     ensure_utc(spark)
     path = table_path(tables_dir, TOPIC_TABLE)
-    if "://" not in path and os.path.isfile(path.removeprefix("file:")):
-        return message_stream(spark, tables_dir, glob=os.path.basename(path))
+    if is_file(spark, path):
+        return message_stream(spark, tables_dir, glob=path.rsplit("/", 1)[1])
     return message_stream(spark, path)
 
 

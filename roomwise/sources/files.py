@@ -21,6 +21,12 @@ def read_wide_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path, in any store that Spark reads, is a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files in a folder, hidden ones left out."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
