@@ -17,19 +17,3 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, folder).sensor_readings``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.folder, name)
-
-    def path(self, name: str) -> str:
-        return table_path(self.folder, name)
