@@ -9,7 +9,6 @@ import textwrap
 import pytest
 from pyspark.sql import functions as F
 
-from roomwise.llm import language_id
 from roomwise.llm.decontamination import find_leaks
 from roomwise.llm.html_text import extract_main_text, main_text
 from roomwise.llm.language_id import identify_languages
@@ -200,7 +199,7 @@ def test_languages_by_text_and_other_evidence(spark):
     assert identify_languages(evidence.limit(0)).count() == 0
 
 
-def test_rare_and_undeclared_languages_are_accepted(spark, monkeypatch):
+def test_rare_and_undeclared_languages_are_accepted(spark):
     rng = random.Random(11)
     rows = [(i, prose(rng, 30), "aa") for i in range(100)]
     rows += [(100 + i, prose(rng, 30, "漢 字 仮 名 交 文 章 語".split()), "ja") for i in range(5)]
@@ -214,9 +213,28 @@ def test_rare_and_undeclared_languages_are_accepted(spark, monkeypatch):
     assert all(few[i]["language"] == got[i]["language"] and few[i]["accepted"] for i in range(98, 106))
     undeclared = identify_languages(frame([(i, text, None) for i, text, _ in rows])).collect()
     assert len(undeclared) == 107 and all(r["accepted"] for r in undeclared)
-    monkeypatch.setattr(language_id, "LEARNED", 1)
-    one_learned = {r["id"]: r for r in identify_languages(frame(rows)).collect()}
-    assert all(one_learned[i]["language"] == got[i]["language"] and one_learned[i]["accepted"] for i in range(107))
+
+
+def test_every_declared_language_is_learned(spark):
+    rng = random.Random(12)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # Invented languages, each with its own syllables and three documents; the last document declares nothing.
+    tongues = {a + b: ["".join(rng.choices(letters, k=3)) for _ in range(8)] for a in letters[:12] for b in letters[:20]}
+    rows = [(3 * i + k, prose(rng, 40, tongue), code.upper() + "-XX" if k < 2 else None, code, None, None)
+            for i, (code, tongue) in enumerate(tongues.items()) for k in range(3)]
+    evidence = "id long, text string, declared string, suffix string, host string, domain string"
+    got = {r["id"]: r for r in identify_languages(spark.createDataFrame(rows, evidence)).collect()}
+    assert all(got[r[0]]["language"] == r[3] and got[r[0]]["accepted"] for r in rows)
+
+
+def test_address_endings_are_learned(spark):
+    rng = random.Random(14)
+    rows = [(i, prose(rng, 30, (SYLLABLES, "sch ung ein tz keit ver".split())[i % 2]), ("aa", "bb")[i % 2],
+             ("xa", "xb")[i % 2], None, None) for i in range(200)]
+    rows += [(200, "", None, "xa", None, None), (201, None, None, "xb", None, None)]
+    evidence = "id long, text string, declared string, suffix string, host string, domain string"
+    got = {r["id"]: r["language"] for r in identify_languages(spark.createDataFrame(rows, evidence)).collect()}
+    assert (got[200], got[201]) == ("aa", "bb")
 
 
 def test_leaks_and_paraphrases(spark):
