@@ -19,6 +19,9 @@ MAX_BITS = 4
 HASH_SEED = 42
 # Fingerprints under one lowest index node.
 LEAVES = 32
+# Fingerprints in a part of a large group, and the most tasks that compare parts.
+PART = 8192
+MOST_TASKS = 20_000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -155,22 +158,53 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints within ``max_bits`` of each other.
 
     ``distinct`` holds different fingerprints: ``bits`` and ``node``, a number that
-    stands for one.  A group yields at most one link per member, not all pairs.
+    stands for one.  A group yields at most one link per member, not all pairs.  A
+    group of more than two ``PART`` members is cut into parts, and every two parts are
+    compared in a group of their own, so no task compares more than that at once.
     """
     keyed = distinct.select("node", "bits", F.posexplode(F.array(
         *(F.col("bits").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for m in masks(max_bits)))
     ).alias("mask", "pattern"))
     keyed = keyed.select(F.xxhash64("mask", "pattern").alias("top"), "node", "bits").repartition("top")
+    found = saved(_linked(keyed, max_bits), "group-links")
+    links, large = found.where("part is null").select("a", "b"), found.where("part is not null")
+
+    parts = large.groupBy("top").agg((F.max("part") + 1).alias("parts"))
+    pairs = parts.agg(F.sum(F.expr("parts * (parts - 1) / 2"))).first()[0]
+    if not pairs:
+        return links
+    other = F.explode(F.expr("filter(sequence(0, parts - 1), x -> x <> part)")).alias("other")
+    paired = large.join(parts, "top").select("top", "part", F.col("a").alias("node"), F.col("b").alias("bits"), other)
+    paired = paired.select(F.xxhash64("top", F.least("part", "other"), F.greatest("part", "other")).alias("top"),
+                           "node", "bits").repartition(int(min(pairs, MOST_TASKS)), "top")
+    return links.union(_linked(paired, max_bits).select("a", "b"))
+
+
+def _linked(keyed: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a``, ``b`` inside the groups of ``top``; a large group's members come back as they are.
+
+    Such a member has its node in ``a``, its fingerprint in ``b``, and its group and part of it
+    in ``top`` and ``part``, which are null for links.
+    """
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((3, 0), np.int64)
+        rest, large, passed = np.empty((3, 0), np.int64), None, 0
         for batch in batches:
             rows = np.hstack((rest, np.stack([c.to_numpy() for c in batch.columns])))
+            if large is not None:
+                more = int(np.searchsorted(rows[0], large, side="right"))
+                yield members(rows[:, :more], passed)
+                passed, rows = passed + more, rows[:, more:]
             # The last group may go on in the next batch.
             cut = int(np.searchsorted(rows[0], rows[0, -1])) if rows.shape[1] else 0
-            rest = rows[:, cut:]
             if cut:
                 yield links(rows[:, :cut])
+            if rows.shape[1]:
+                large = None
+            rest = rows[:, cut:]
+            if rest.shape[1] > 2 * PART:
+                yield members(rest, 0)
+                large, passed, rest = rest[0, 0], rest.shape[1], rest[:, :0]
         if rest.shape[1]:
             yield links(rest)
 
@@ -178,9 +212,15 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         top, node, bits = rows
         other = node[linked_in_groups(top, bits.view(np.uint64), max_bits)]
         keep = other != node
-        return pa.record_batch([pa.array(node[keep]), pa.array(other[keep])], ["a", "b"])
+        none = pa.nulls(int(keep.sum()), pa.int64())
+        return pa.record_batch([pa.array(node[keep]), pa.array(other[keep]), none, none], ["a", "b", "top", "part"])
+
+    def members(rows: np.ndarray, passed: int) -> pa.RecordBatch:
+        top, node, bits = rows
+        return pa.record_batch(list(map(pa.array, (node, bits, top, (passed + np.arange(len(top))) // PART))),
+                               ["a", "b", "top", "part"])
 
-    return keyed.sortWithinPartitions("top").mapInArrow(linked, "a long, b long")
+    return keyed.sortWithinPartitions("top").mapInArrow(linked, "a long, b long, top long, part long")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomwise.llm.common import saved
+from roomwise.session import fresh_folder
 
 SCALE = 256
-# Vectors of one shard, and queries that go through a shard together.
+# Vectors of one shard, queries that are multiplied with a shard together, and queries of one pass over the shards.
 SHARD = 4096
 QUERIES = 512
+PASS = 16_384
 # Vectors that give a first threshold, and the share of all bounds that terms may have to be optional.
 SEEDS = 512
 OPTIONAL = 0.04
@@ -56,9 +58,11 @@ def packed(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.mapInArrow(pack, PACK)
 
 
-def shard_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, weights: np.ndarray,
-                k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best vectors of one shard for each query, as (query id, vector id, score).
+def shard_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, weights: np.ndarray, k: int,
+                known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best vectors of one shard for each query, as (query's place, vector id, score).
+
+    ``known`` is a score per query that k vectors of other shards reach; worse vectors may be left out.
 
     A query's terms are its components.  A term's contribution lies between bounds
     given by the shard's smallest and largest weight.  The terms with the widest
@@ -76,7 +80,8 @@ def shard_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, wei
     # A first threshold: the k-th best among a few vectors of the shard.
     first = queries @ weights[:SEEDS].T
     first[query_ids[:, None] == ids[None, :SEEDS]] = -np.inf
-    known = np.partition(first, -k, axis=1)[:, -k] if first.shape[1] >= k else np.full(len(queries), -np.inf)
+    if first.shape[1] >= k:
+        known = np.maximum(known, np.partition(first, -k, axis=1)[:, -k])
 
     order = np.argsort(spread, axis=1)
     gain = np.cumsum(np.take_along_axis(spread, order, 1), axis=1)
@@ -95,11 +100,14 @@ def shard_top_k(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, wei
         part = slice(at, at + 65_536)
         score[part] += np.einsum("ij,ij->i", rest[q[part]], weights[v[part]])
 
-    order = np.lexsort((ids[v], -score, q))
-    q, v, score = q[order], v[order], score[order]
-    rank = np.arange(len(q)) - np.searchsorted(q, q)
-    best = rank < k
-    return query_ids[q[best]], ids[v[best]], score[best].astype(np.int64)
+    return k_best(q, ids[v], score, k)
+
+
+def k_best(q: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best of each query's vectors, sorted by query and rank; ties go to the smaller id."""
+    order = np.lexsort((ids, -score, q))
+    order = order[np.arange(len(q)) - np.searchsorted(q[order], q[order]) < k]
+    return q[order], ids[order], score[order]
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -112,47 +120,56 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     Components become ``floor(256 * x)``; scores are exact below 2**53.  Vectors that
     are null or hold a null, NaN or infinity take no part.  A shorter vector counts
     as if zeros followed; an empty one scores 0.  A repeated row is a candidate once
-    per row, but no candidate of its own id.
+    per row, but no candidate of its own id, and one query (the smallest of its rows).
 
-    Blocks of queries meet shards of vectors, so a task holds one block of each,
-    and only k rows per query and shard are merged.
+    The table is packed into shards once.  ``PASS`` queries at a time visit all shards
+    where they lie, and a task keeps only the k best of each query, so neither the
+    memory of a task nor what is broadcast grows with the table.
     """
+    spark = vectors.sparkSession
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     shards = saved(packed(vectors, SHARD), "vector-shards")
-    blocks = saved(packed(vectors.where(is_query).repartition(
-        max(1, -(-vectors.where(is_query).count() // QUERIES))), QUERIES), "query-blocks")
-    spread = max(1, min(shards.count(), 4 * vectors.sparkSession.sparkContext.defaultParallelism))
-    n_blocks = blocks.count()
-    # Every block meets every shard, and the pairs are dealt out evenly.
-    numbered = shards.select("*", F.explode(F.sequence(F.lit(0), F.lit(max(0, n_blocks - 1)))).alias("block"),
-                             F.pmod(F.xxhash64("ids"), F.lit(spread)).alias("lane"))
-    return _merged(numbered, _numbered(blocks), spread, k)
-
-
-def _numbered(blocks: DataFrame) -> DataFrame:
-    """Blocks numbered from 0; the table has one row per ``QUERIES`` queries, and only hashes are ordered."""
-    order = blocks.select(F.xxhash64("ids").alias("key")).orderBy("key")
-    numbers = order.select("key", (F.row_number().over(Window.orderBy("key")) - 1).alias("block"))
-    return blocks.withColumn("key", F.xxhash64("ids")).join(numbers, "key").select(
-        F.col("ids").alias("query_ids"), F.col("weights").alias("queries"), F.col("width").alias("query_width"), "block")
-
-
-def _merged(shards: DataFrame, blocks: DataFrame, spread: int, k: int) -> DataFrame:
-    lanes = blocks.select("*", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("lane"))
-    pairs = shards.repartition(spread, "block", "lane").join(lanes.repartition(spread, "block", "lane"),
-                                                              ["block", "lane"])
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    finite = F.forall("embedding", lambda x: (x > float("-inf")) & (x < float("inf")))
+    queries = saved(vectors.where(is_query).where(finite).groupBy("vec_id").agg(F.min("embedding").alias("embedding")), "queries")
+    parts = -(-queries.count() // PASS) or 1
+    folder = fresh_folder(spark, "top-k")
+    for part in range(parts):
+        own = packed(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == part), PASS).collect()
+        _visited(shards, own, k).write.parquet(f"{folder}/part={part}")
+    return spark.read.parquet(folder).drop("part")
+
+
+def _visited(shards: DataFrame, packs: list, k: int) -> DataFrame:
+    """The k best vectors of all shards for the queries of some packs."""
+    width = max((p["width"] for p in packs), default=0)
+    query_ids = np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(p["ids"], np.int64) for p in packs)])
+    queries = np.zeros((len(query_ids), width))
+    at = 0
+    for p in packs:
+        rows = np.frombuffer(p["weights"]).reshape(-1, p["width"]) if p["width"] else np.zeros((len(p["ids"]) // 8, 0))
+        queries[at:at + len(rows), :p["width"]] = rows
+        at += len(rows)
+    shared = shards.sparkSession.sparkContext.broadcast((query_ids, queries))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, queries = shared.value
+        found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        known = np.full(len(query_ids), -np.inf)
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, weights, width, query_ids, queries, query_width = (c[i].as_py() for c in batch.columns)
-                ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
-                found = shard_top_k(query_ids, np.frombuffer(queries).reshape(len(query_ids), query_width),
-                                    ids, np.frombuffer(weights).reshape(len(ids), width), k)
-                yield pa.record_batch(list(map(pa.array, found)), ["query_id", "vec_id", "score"])
-
-    found = pairs.select("ids", "weights", "width", "query_ids", "queries", "query_width").mapInArrow(
-        search, "query_id long, vec_id long, score long")
+            for ids, weights, width in zip(*(column.to_pylist() for column in batch.columns)):
+                ids = np.frombuffer(ids, np.int64)
+                weights = np.frombuffer(weights).reshape(len(ids), width)
+                for at in range(0, len(query_ids), QUERIES):
+                    part = slice(at, at + QUERIES)
+                    q, v, score = shard_top_k(query_ids[part], queries[part], ids, weights, k, known[part])
+                    found = tuple(map(np.append, found, (q + at, v, score)))
+                found = k_best(*found, k)
+                full = np.flatnonzero(found[0][k - 1:] == found[0][:len(found[0]) - k + 1]) + k - 1
+                known[found[0][full]] = found[2][full]
+        yield pa.record_batch([pa.array(query_ids[found[0]]), pa.array(found[1]), pa.array(found[2].astype(np.int64))],
+                              ["query_id", "vec_id", "score"])
+
+    found = shards.mapInArrow(visit, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from roomwise.llm import simhash_dedup
 from roomwise.llm.components import connected_components
 from roomwise.llm.mixing import mix
 from roomwise.llm.simhash_dedup import linked_in_groups, near_duplicates
@@ -79,6 +80,21 @@ def test_index_joins_large_groups_like_all_pairs():
     assert len(set(zip(label, found))) == len(set(label)) == len(set(found))
 
 
+def test_large_groups_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(simhash_dedup, "PART", 40)
+    rng = np.random.default_rng(9)
+    # Two wide families that share their upper bits, so whole groups exceed two parts, and some strangers.
+    flips = np.bitwise_xor.reduce(np.uint64(1) << rng.integers(0, 40, (700, 5)).astype(np.uint64), axis=1)
+    bits = np.unique(np.concatenate([flips[:350], flips[350:] ^ np.uint64((1 << 30) - 1),
+                                     rng.integers(0, 1 << 63, 60, np.uint64)])).view(np.int64).tolist()
+    rows = spark.createDataFrame(list(enumerate(bits)), "node long, bits long")
+    assert simhash_dedup._linked(rows.select(F.lit(1).alias("top"), "node", "bits").coalesce(1), 4).where(
+        "part is not null").count() == len(bits)
+    found = dict(connected_components(simhash_dedup.near_links(rows)).collect())
+    want = components(range(len(bits)), lambda a, b: (bits[a] ^ bits[b]).bit_count() <= 4)
+    assert {i: found.get(i, i) for i in want} == want
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(90, 70), (70, 90), (7, 7)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
@@ -99,6 +115,8 @@ def test_top_k_matches_brute_force(spark):
     want = {q: sorted(((i, sum(a * b for a, b in zip(whole[q], v))) for i, v in whole.items() if i != q),
                       key=lambda x: (-x[1], x[0]))[:5] for q in whole if q % 50 == 0}
     assert dict(got) == want
+    repeated = exact_top_k(vectors.union(vectors.where("vec_id = 50")), F.col("vec_id") == 50)
+    assert [(r["vec_id"], r["score"]) for r in repeated.orderBy("rank").collect()] == want[50]
 
 
 def test_top_k_with_few_or_no_candidates(spark):
