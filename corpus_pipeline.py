@@ -1,7 +1,9 @@
 """Turn raw documents into a training mix, one saved stage after another.
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on what the stage before
-it kept.  All but the last return the columns of ``documents``.
+it kept.  All but the last return the columns of ``documents``.  Documents with a null
+or empty text pass the filters like clean ones, but count as copies of each other.
+Repeated rows of one document stay or go together, and an empty table stays empty.
 """
 
 from __future__ import annotations
