@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,3 +130,22 @@ def known_places(readings: DataFrame) -> DataFrame:
     """Distinct (city, state) pairs whose city is known, exactly as stored."""
     return (readings.filter(~is_unknown_place("city")).select("city", "state").distinct())
 
+
+def energy_against_place(readings: DataFrame) -> DataFrame:
+    """Each sensor's energy use against what its city uses at the same hour of day in the same weather.
+
+    Takes air-conditioning readings with their place and weather filled.  A reading's
+    expected use is the mean of its city, state, weather and hour.  Uses are added up per
+    sensor and circumstances first, so the shuffles carry sums, however many readings a
+    sensor has.  ``ratio`` is null where nothing was expected.
+    """
+    place = ["city", "state", "weather_conditions", "hour"]
+    sums = (readings.withColumn("hour", F.hour("timestamp")).groupBy("sensor_id", *place)
+            .agg(F.count("*").alias("n"), F.sum("energy_usage").alias("used")))
+    means = sums.groupBy(*place).agg((F.sum("used") / F.sum("n")).alias("mean"))
+    means = means.select("mean", *(F.col(c).alias(f"_{c}") for c in place))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place))
+    expected = F.sum(F.col("n") * F.col("mean"))
+    return sums.join(means, same).groupBy("sensor_id", "city", "state").agg(
+        F.sum("n").alias("readings"), F.sum("used").alias("energy"), expected.alias("expected_energy")).withColumn(
+        "ratio", F.try_divide("energy", "expected_energy"))

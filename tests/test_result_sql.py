@@ -48,6 +48,7 @@ CASES = [
     (places.weather_enrichment, places.WEATHER_ENRICHMENT_SQL),
     (places.weather_as_of, places.WEATHER_AS_OF_SQL),
     (places.distinct_cities, places.DISTINCT_CITIES_SQL),
+    (places.energy_excess_by_sensor, places.ENERGY_EXCESS_SQL),
     (geo.reverse_geocode_nearest, geo.REVERSE_GEOCODE_NEAREST_SQL),
     (geo.extract_postal_code, geo.EXTRACT_POSTAL_CODE_SQL),
     (geo.postal_mapping_from_responses, geo.POSTAL_MAPPING_FROM_RESPONSES_SQL),
