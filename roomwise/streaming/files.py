@@ -25,13 +25,19 @@ LEDGER_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), BATC
 
 
 def wide_file_stream(spark: SparkSession, landing_dir: str, archive_dir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of newly landed wide files with their file name and position in the file."""
+                     max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Rows of newly landed wide files with their file name and position in the file.
+
+    Every micro-batch takes some seconds, however little it holds.  Where many small
+    files land, bound the batches by their size and not by their number of files.
+    """
     reader = spark.readStream.schema(WIDE_FILE_SCHEMA)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     landed = reader.parquet(landing_dir)
     return landed.select(F.col("_metadata.file_name").alias("source_file"),
                          F.col("_metadata.row_index").alias("file_row"),

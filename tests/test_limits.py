@@ -78,3 +78,13 @@ def test_every_ingested_file_is_archived(spark, tmp_path):
     assert list(landing.glob("*.parquet")) == []
     assert sorted(p.name for p in processed.rglob("*.parquet")) == ["a.parquet", "b.parquet", "c.parquet"]
     assert read_raw_zone(spark, f"{tmp_path}/raw").count() == 3
+
+
+def test_small_landed_files_share_a_micro_batch(spark, tmp_path):
+    landing, raw, checkpoint = (str(tmp_path / name) for name in ("landing", "raw", "checkpoint"))
+    rows = spark.range(12).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in WIDE_FILE_SCHEMA.fields))
+    rows.repartition(12).write.parquet(landing)
+    files = len(list((tmp_path / "landing").glob("part-*")))
+    start_wide_ingest(wide_file_stream(spark, landing, max_bytes_per_trigger=2**20), raw, checkpoint).awaitTermination()
+    assert files > 1 and read_raw_zone(spark, raw).count() == 12
+    assert len(list((tmp_path / "raw").glob("batch_id=*"))) == 1
