@@ -101,3 +101,37 @@ def test_the_stored_index_is_used_again_until_the_readings_change(spark, tmp_pat
     assert reading_index.current_search_index(spark, str(tmp_path)) == first
     shutil.copy(f"{tables_dir('sf0.001')}/sensor_readings.parquet", tmp_path)
     assert reading_index.current_search_index(spark, str(tmp_path)) != first
+
+
+def _made_up_readings(spark, n, loaded, value):
+    """``n`` invented readings, one per sensor, all loaded at the same time."""
+    from pyspark.sql import functions as F
+
+    from roomwise.schemas import RAW_SCHEMA
+
+    known = {"sensor_id": F.concat(F.lit("s"), F.col("id")), "sensor_type": F.lit("light"), "value": value,
+             "timestamp": F.lit("2026-03-01 10:00:00"), "latitude": F.col("id") / 7, "loaded_at": F.lit(loaded)}
+    return spark.range(n).select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields))
+
+
+def test_a_refresh_replaces_entries_by_later_or_greater_readings_only(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    early, late = "2026-03-02 00:00:00", "2026-03-03 00:00:00"
+    refresh = lambda rows, run: {r.id.split("-")[0]: (r.run, r.text.split(" value of ")[1].split(" ")[0]) for r in
+                                 reading_index.refresh_reading_index(spark, rows, str(tmp_path), run).collect()}
+    first = _made_up_readings(spark, 4, early, F.lit(5.0))
+    assert set(refresh(first.union(first), 1).values()) == {(1, "5.000000")}
+    same_time = _made_up_readings(spark, 3, early, F.when(F.col("id") == 1, 9.0).otherwise(1.0))
+    later = _made_up_readings(spark, 5, late, F.lit(2.0)).where("sensor_id IN ('s2', 's4')")
+    expected = {"s0": (1, "5.000000"), "s1": (2, "9.000000"), "s2": (2, "2.000000"), "s3": (1, "5.000000"), "s4": (2, "2.000000")}
+    assert refresh(same_time.union(later), 2) == expected
+    assert refresh(same_time.union(later), 3) == expected
+
+
+def test_a_stored_vector_takes_little_room(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    n = 20_000
+    reading_index.refresh_reading_index(spark, _made_up_readings(spark, n, "2026-03-02 00:00:00", F.col("id") / 3), str(tmp_path), 1)
+    assert sum(f.stat().st_size for f in (tmp_path / "vectors").rglob("*.parquet")) < 200 * n
