@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomwise.functions.columns import hour_start, hours_between, utc_day
+from roomwise.operators.joins import MAX_BROADCAST_HASHES, bounded_broadcast, repeated_hashes
 from roomwise.schemas import RAW_COLUMNS
 
 LATE_AFTER_HOURS = 1.0
@@ -64,11 +65,19 @@ def silent_sensors(readings: DataFrame, quiet_hours: float = 24.0) -> DataFrame:
             .filter(F.col("silent_hours") > F.lit(quiet_hours)))
 
 
+def repeated_rows(readings: DataFrame) -> DataFrame:
+    """Every reading that occurs more than once (all columns equal, NULL matching NULL) with its number of ``copies``.
+
+    Most readings occur once.  Their hash tells that, so only the few others are grouped by all columns.
+    """
+    repeated = bounded_broadcast(repeated_hashes(readings, *RAW_COLUMNS), MAX_BROADCAST_HASHES)
+    return (readings.withColumn("_hash", F.xxhash64(*RAW_COLUMNS)).join(repeated, "_hash", "left_semi")
+            .groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1))
+
+
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Sets of identical rows (all columns equal, NULL matching NULL) with more than one member."""
-    return (readings.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1)
-            .select("sensor_id", "sensor_type", "timestamp", "value", "loaded_at", "copies"))
+    return repeated_rows(readings).select("sensor_id", "sensor_type", "timestamp", "value", "loaded_at", "copies")
 
 
 def late_arrivals(readings: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
@@ -83,15 +92,14 @@ def late_arrivals(readings: DataFrame, late_after_hours: float = LATE_AFTER_HOUR
 def daily_health(readings: DataFrame, late_after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
     """Per sensor and UTC day: rows, NULL values, late rows and duplicate inserts.
 
-    Identical rows are first collapsed with their multiplicity (a partial
-    aggregate on the full row), so duplicates cost one counter, not a second
-    pass over the data.
+    Each reading counts once; duplicate inserts come from the few readings that are repeated.
     """
-    copies = (readings.filter(F.col("sensor_id").isNotNull())
-              .groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n")))
+    known = readings.filter(F.col("sensor_id").isNotNull())
     late = hours_between("timestamp", "loaded_at") > F.lit(late_after_hours)
-    return (copies.groupBy("sensor_id", utc_day("timestamp").alias("day"))
-            .agg(F.sum("n").alias("readings"),
-                 F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_values"),
-                 F.sum(F.when(late, F.col("n")).otherwise(0)).alias("late_rows"),
-                 (F.sum("n") - F.count(F.lit(1))).alias("duplicate_rows")))
+    count = lambda condition: F.when(condition, 1).otherwise(0).cast("long")
+    day, none = utc_day("timestamp").alias("day"), F.lit(0).cast("long")
+    each = known.select("sensor_id", day, F.lit(1).cast("long").alias("readings"), count(F.col("value").isNull()).alias("null_values"),
+                        count(late).alias("late_rows"), none.alias("duplicate_rows"))
+    again = repeated_rows(known).select("sensor_id", day, none, none, none, F.col("copies") - 1)
+    return each.union(again).groupBy("sensor_id", "day").agg(
+        *(F.sum(c).alias(c) for c in ("readings", "null_values", "late_rows", "duplicate_rows")))

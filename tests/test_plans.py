@@ -47,6 +47,21 @@ def test_default_batch_paths_have_no_python(spark, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
+def test_only_repeated_readings_are_grouped_by_all_columns(spark):
+    from roomwise.operators.health import daily_health, duplicate_readings
+    from roomwise.schemas import RAW_SCHEMA
+
+    # Made-up readings: 0.0 equals -0.0, and NULL equals NULL.
+    row = {f.name: None for f in RAW_SCHEMA}
+    made = [("a", 0.0), ("a", -0.0), ("a", None), ("b", None), ("b", None), ("b", None), (None, 1.0), (None, 1.0), ("c", 1.0)]
+    readings = spark.createDataFrame([tuple({**row, "sensor_id": s, "value": v}.values()) for s, v in made], RAW_SCHEMA)
+    found = duplicate_readings(readings)
+    assert sorted((str(r.sensor_id), r.value, r.copies) for r in found.collect()) == [("None", 1.0, 2), ("a", 0.0, 2), ("b", None, 3)]
+    assert {(r.sensor_id, r.day, r.readings, r.null_values, r.late_rows, r.duplicate_rows) for r in daily_health(readings).collect()} == {
+        ("a", None, 3, 1, 0, 1), ("b", None, 3, 3, 0, 2), ("c", None, 1, 0, 0, 0)}
+    assert "LeftSemi" in plan(found)
+
+
 def test_bounded_broadcast_falls_back_above_the_bound(spark):
     small = spark.range(10)
     assert "broadcast" in plan(spark.range(100).join(bounded_broadcast(small, 10), "id")).lower()
