@@ -62,6 +62,16 @@ def test_only_repeated_readings_are_grouped_by_all_columns(spark):
     assert "LeftSemi" in plan(found)
 
 
+def test_a_text_search_moves_only_the_readings_it_found(spark):
+    from roomwise.plans.reading_index import text_search
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin LeftSemi" in plan(text_search(spark, tables_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_bounded_broadcast_falls_back_above_the_bound(spark):
     small = spark.range(10)
     assert "broadcast" in plan(spark.range(100).join(bounded_broadcast(small, 10), "id")).lower()
