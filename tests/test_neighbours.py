@@ -69,6 +69,33 @@ def test_neighbours_match_brute_force(spark, monkeypatch, group, pivots):
     check(neighbour_distances(frame, "type"), brute(rows))
 
 
+def test_only_vectors_near_a_border_meet_other_groups():
+    rng = np.random.default_rng(3)
+    points = np.column_stack([rng.random((20_000, 2)), np.ones(20_000)])
+    pivots = neighbours._units(points[:40])
+    group = neighbours._apart(neighbours._units(points), pivots).argmin(axis=1)
+    visits = 0
+    for number in range(40):
+        own = points[group == number]
+        _, reach = neighbours._nearest(own, own, np.ones(len(own), int), 5)
+        visits += len(neighbours._others(own, reach, number, pivots, 5).flatten())
+    assert visits < len(points) / 2
+
+
+def test_the_vectors_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"{i}", None if i % 3 else "a", [1.0, float(i % 7), 2.0]) for i in range(50)]
+    frame = spark.createDataFrame(rows, "id string, type string, values array<double>")
+    check(neighbour_distances(frame.mapInArrow(count, frame.schema), "type"), brute(rows))
+    assert computed.value == len(rows)
+
+
 def test_vector_outliers_over_the_odd_table(spark):
     d = tables_dir("odd")
     rows = [(r.id, r.metadata.get("SENSOR_TYPE"), r["values"]) for r in vector_jsonl_load(spark, d).collect()]
