op12: search each window once per shard and sort only new pairs

Symptom: Mining hard negatives spent most of its Python time sorting, not multiplying vectors.
Evidence: In a profile over 51,282 vectors, 5.2 of 8.5 s went into sorting all pairs found so far again for every block of products. Windows that were already full were searched up to three times per shard.
Fix: Each block is reduced to its own best pairs before they are merged. Windows with a known threshold are searched once, down to it, and the scores of the sample count as such thresholds.
Effect: at 0.6 GB of input CPU 176 -> 131 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 13526 -> 408 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 1013 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 182 -> 138 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -21,7 +21,7 @@ BLOCK = 256
 STEP = 8
 # One in so many shards gives first thresholds.
 SAMPLE = 16
-# Where between a window's ends its threshold starts, and where it goes until the window is full.
+# Where between a window's ends its limit starts, and where it goes until the window is full.
 LADDER = (0.5, 0.25, 0.0)
 SLACK = 1 + 1e-9
 
@@ -69,8 +69,10 @@ def threshold_join(queries: np.ndarray, limits: np.ndarray,
             group = np.flatnonzero(cuts == cut)
             product = queries[block, cut:] @ rows[group, cut:].T
             most = product + SLACK * np.outer(lengths[block, cut - 1], norms[group, cut - 1]) if cut else product
-            q, v = np.nonzero(most >= limits[block, None])
-            score = product[q, v]
+            # Places in the flat matrix are found several times faster than pairs of indexes.
+            reached = np.flatnonzero(most >= limits[block, None])
+            q, v = np.divmod(reached, len(group))
+            score = product.ravel()[reached]
             q, v = block[q], group[v]
             if cut:
                 for part in np.array_split(np.arange(len(q)), len(q) // 65_536 + 1):
@@ -83,42 +85,53 @@ class Windows:
     """The best ``k`` vectors whose product with a query lies in a window, for many windows.
 
     ``query`` gives each window's query and must rise.  ``same`` says whether vectors
-    must have the label of the query or another one.
+    must have the label of the query or another one.  ``known`` is a score per window that
+    ``k`` of its vectors are known to reach; worse ones may be left out.
     """
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, queries: np.ndarray, query: np.ndarray, low: np.ndarray,
-                 high: np.ndarray, same: bool, k: int):
+                 high: np.ndarray, same: bool, k: int, known: np.ndarray | None = None):
         self.ids, self.labels, self.queries, self.query = ids, labels, queries, query
         self.low, self.high, self.same, self.k = low, high, same, k
+        self.known = np.full(len(query), -np.inf) if known is None else known
         self.found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
     def thresholds(self) -> np.ndarray:
-        """The k-th best product of full windows, and minus infinity for others."""
+        """The k-th best product of full windows, and what is known of others."""
         window, _, score = self.found
-        last = np.full(len(self.query), -np.inf)
+        last = self.known.copy()
         full = np.flatnonzero(np.bincount(window, minlength=len(last)) == self.k)
         last[full] = score[np.searchsorted(window, full, side="right") - 1]
         return last
 
     def visit(self, ids: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> None:
-        """Take what a shard has; thresholds fall until a window is full or at its low end."""
+        """Take what a shard has.
+
+        Windows with a threshold are searched once, down to it.  For others the limit
+        falls until the window is full or the limit is at its low end.
+        """
         width = max(rows.shape[1], self.queries.shape[1])
         rows, queries = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (rows, self.queries))
-        reach = np.linalg.norm(queries, axis=1)[self.query] * np.linalg.norm(rows, axis=1).max(initial=0)
+        reach = np.linalg.norm(queries, axis=1)[self.query] * np.linalg.norm(rows, axis=1).max(initial=0) * SLACK
         top, bottom = np.minimum(self.high, reach), np.maximum(self.low, -reach - 1)
         searched = np.full(len(self.query), np.inf)
         for step in LADDER if width else ():
-            limit = np.maximum(self.thresholds(), bottom + step * np.maximum(top - bottom, 0))
-            open_windows = np.flatnonzero((limit < searched) & (top >= bottom))
+            last = self.thresholds()
+            limit = np.where(last > -np.inf, last, bottom + step * np.maximum(top - bottom, 0))
+            open_windows = np.flatnonzero((limit < searched) & (top >= np.maximum(limit, bottom)))
             if not len(open_windows):
                 break
             searched[open_windows] = limit[open_windows]
             of_query = np.full(len(queries), np.inf)
             np.minimum.at(of_query, self.query[open_windows], limit[open_windows])
             asked = np.flatnonzero(of_query < np.inf)
+            new = []
             for own, those in self._groups(asked, labels):
                 for q, v, score in threshold_join(queries[own], of_query[own], rows[those]):
-                    self._add(own[q], ids[those[v]], labels[those[v]], score)
+                    new.append(self._best_of(own[q], ids[those[v]], labels[those[v]], score, last))
+                    if sum(len(x[0]) for x in new) > self.k * len(self.query):
+                        new = self._add(new)
+            self._add(new)
 
     def _groups(self, asked: np.ndarray, labels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Queries and the rows they have to meet."""
@@ -128,16 +141,24 @@ class Windows:
         for label in np.intersect1d(self.labels[asked], labels):
             yield asked[self.labels[asked] == label], np.flatnonzero(labels == label)
 
-    def _add(self, q: np.ndarray, ids: np.ndarray, labels: np.ndarray, score: np.ndarray) -> None:
+    def _best_of(self, q: np.ndarray, ids: np.ndarray, labels: np.ndarray, score: np.ndarray,
+                 last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best of some pairs for each window, without those below ``last``, the windows' thresholds."""
         fits = (ids != self.ids[q]) & ((labels == self.labels[q]) == self.same)
         q, ids, score = q[fits], ids[fits], score[fits]
         first = np.searchsorted(self.query, q)
         many = np.searchsorted(self.query, q, side="right") - first
         pair = np.repeat(np.arange(len(q)), many)
         window = first[pair] + np.arange(len(pair)) - np.repeat(np.cumsum(many) - many, many)
-        inside = (score[pair] >= self.low[window]) & (score[pair] <= self.high[window])
+        inside = (score[pair] >= np.maximum(self.low, last)[window]) & (score[pair] <= self.high[window])
         pair, window = pair[inside], window[inside]
-        self.found = best(*(np.concatenate(x) for x in zip(self.found, (window, ids[pair], score[pair]))), self.k)
+        return best(window, ids[pair], score[pair], self.k)
+
+    def _add(self, new: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> list:
+        """Merge new pairs into what was found; none are left."""
+        if new:
+            self.found = best(*(np.concatenate(x) for x in zip(self.found, *new)), self.k)
+        return []
 
 
 def best(window: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -159,7 +180,7 @@ def _search(spark: SparkSession, shards: DataFrame, windows: Windows) -> DataFra
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        own = Windows(own.ids, own.labels, own.queries, own.query, own.low, own.high, own.same, own.k)
+        own = Windows(own.ids, own.labels, own.queries, own.query, own.low, own.high, own.same, own.k, own.known)
         for batch in batches:
             for row in range(batch.num_rows):
                 own.visit(*unpacked(*(column[row].as_py() for column in batch.columns)))
@@ -181,7 +202,7 @@ def _filled(spark: SparkSession, shards: DataFrame, windows: Windows) -> DataFra
     """Search a sample of the shards first; what it finds raises the thresholds for all shards."""
     sample = shards.where(F.pmod(F.xxhash64("ids"), F.lit(SAMPLE)) == 0)
     window, score = _columns(_search(spark, sample, windows).where(F.col("rank") == windows.k), "window", "score")
-    windows.low[window] = score
+    windows.known[window] = score
     return _search(spark, shards, windows)
 
 

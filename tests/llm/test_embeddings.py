@@ -84,6 +84,22 @@ def test_whitening_leaves_out_axes_without_variance(spark):
     assert {r["component"] for r in whiten(spark.createDataFrame(rows, VECTORS)).collect()} == {1}
 
 
+def test_a_window_with_a_threshold_is_searched_once_per_shard(monkeypatch):
+    rng = np.random.default_rng(5)
+    rows = rng.integers(-200, 200, (900, 16)).astype(float)
+    ids, labels, every = np.arange(900), np.arange(900) % 3, np.arange(20)
+    windows = mining.Windows(ids[:20], labels[:20], rows[:20], every, np.zeros(20), np.full(20, np.inf), False, 4)
+    windows.visit(ids[:450], labels[:450], rows[:450])
+    joins = []
+    join = mining.threshold_join
+    monkeypatch.setattr(mining, "threshold_join", lambda *a: joins.append(len(a[0])) or join(*a))
+    windows.visit(ids[450:], labels[450:], rows[450:])
+    assert joins == [20]
+    want = [(w, i, s) for w in every for s, i in sorted(
+        ((float(rows[w] @ rows[i]), int(i)) for i in ids if labels[i] != labels[w]), key=lambda x: (-x[0], x[1]))[:4]]
+    assert list(zip(*(x.tolist() for x in windows.found))) == want
+
+
 def test_threshold_join_finds_every_pair():
     rng = np.random.default_rng(4)
     queries, rows = (np.floor(256 * rng.standard_normal((n, 40)) * np.linspace(0.01, 1, 40)) for n in (300, 500))
