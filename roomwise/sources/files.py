@@ -27,6 +27,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files in a folder, hidden ones left out."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)

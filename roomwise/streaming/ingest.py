@@ -27,6 +27,7 @@ from roomwise.operators.alerts import raise_alerts
 from roomwise.operators.messages import RECORD_KEY, accepted, classify_messages, rejected
 from roomwise.plans.messages import land_batch
 from roomwise.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA, RAW_SCHEMA, VECTOR_SCHEMA
+from roomwise.sources.files import exists
 from roomwise.sources.logged import COMPACT_EVERY, LoggedTable
 
 OFFSET_BUCKET = 1_000_000
@@ -63,18 +64,23 @@ def unseen_records(batch: DataFrame, batch_id: int, ledger_path: str) -> DataFra
     batch touches are listed and read: a brace glob names them.  A bucket holds
     ``OFFSET_BUCKET`` records, so their names stay few.  Keys recorded by an earlier attempt of this
     same batch do not count, so a replayed batch reproduces its output exactly.
+
+    Finding these folders takes a pass over the batch, which is read again later.  As long as
+    there is no ledger, nothing has to be found.
     """
     spark = batch.sparkSession
-    batch = batch.dropDuplicates(RECORD_KEY)
+    fresh = batch.dropDuplicates(RECORD_KEY)
+    if not exists(spark, ledger_path):
+        return fresh
     touched = _with_bucket(batch.select(*RECORD_KEY)).select("kafka_partition", "offset_bucket").distinct().collect()
     if not touched:
-        return batch
+        return fresh
     partitions = ",".join(sorted({str(p) for p, _ in touched}))
     buckets = ",".join(sorted({str(b) for _, b in touched}))
     seen = read_sink(spark, f"{ledger_path}/kafka_partition={{{partitions}}}/offset_bucket={{{buckets}}}",
                      LEDGER_SCHEMA, ledger_path)
     seen = seen.filter(F.col("batch_id") != F.lit(batch_id)).select(*RECORD_KEY)
-    return batch.join(seen, RECORD_KEY, "left_anti")
+    return fresh.join(seen, RECORD_KEY, "left_anti")
 
 
 def record_keys(records: DataFrame, batch_id: int, ledger_path: str) -> None:

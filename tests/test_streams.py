@@ -119,6 +119,23 @@ def test_redelivered_records_in_a_later_batch_add_nothing(spark):
     assert raw.select("kafka_partition", "kafka_offset").distinct().count() == raw.count()
 
 
+def test_the_first_batch_is_read_once(spark):
+    from roomwise.streaming.ingest import ingest_batch
+    msgs = spark.read.parquet(f"{tables_dir('sf0.001')}/reading_messages.parquet")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    run = tempfile.mkdtemp(prefix="ledger-")
+    sinks = IngestSinks(f"{run}/landing", f"{run}/raw", f"{run}/quarantine", f"{run}/cp")
+    ingest_batch(msgs.mapInArrow(count, msgs.schema), 0, sinks)
+    assert read.value == msgs.count()
+    assert_same_rows(rows(read_raw_table(spark, sinks.raw_table)), rows(raw_rows(decode_messages(msgs))))
+
+
 
 def test_batch_report_accounts_for_every_record(spark, topic_files):
     from roomwise.streaming.ingest import batch_report
